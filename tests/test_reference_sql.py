@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same, duck
 from fleetgauge.jobs import metrics as MJ
 from fleetgauge.jobs import rates as R
+from fleetgauge.jobs import rollups as RJ
 from fleetgauge.schema import MetricSchema
 
 CASES = [
@@ -27,6 +28,13 @@ CASES = [
         "access_pattern_metrics", "table_lock_tmp_metrics", "connection_thread_metrics",
         "replication_metrics", "os_metrics", "hourly_report_metrics",
     ]
+] + [
+    (n, getattr(RJ, n), getattr(RJ, n.upper() + "_SQL"))
+    for n in [
+        "hourly_rollup", "daily_rollup", "hourly_rollup_mean_rate", "missing_hourly_buckets",
+        "refresh_hourly_rollup", "top_slow_sources_daily", "weekly_profile", "ten_minute_downsample",
+        "series_bounds", "recent_samples", "gap_filled_hourly_series", "stale_series", "rollup_to_long",
+    ]
 ]
 
 
