@@ -1,0 +1,21 @@
+"""Joins against small dimension tables with a checked size.
+
+A dimension such as the fleet's ``sources`` or the rule set grows slowly,
+but not provably within a fixed bound.  ``bounded_broadcast`` counts the
+rows first (a cheap action on a small table) and marks the side for a
+broadcast hash join only when it is within ``max_rows``; beyond that the
+join stays a shuffle join and adaptive execution handles skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -130,20 +130,41 @@ def running_last(
     order: str = "ts",
     unit: str = CHUNK_UNIT,
     prefix: str = "last_",
+    with_next_row: bool = False,
+    next_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``last_<c>``: the latest non-NULL value of ``c`` at or before each row."""
+    """Add ``last_<c>``: the latest non-NULL value of ``c`` at or before each row.
+
+    With ``with_next_row``, the same pass also adds ``next_<order>`` and
+    ``next_<c>`` for ``next_cols`` from the following row of the key, as
+    ``with_next`` would, without a second shuffle.
+    """
+    want_next = with_next_row
+    nxt = [order, *[c for c in next_cols if c != order]]
     d = _prepare(df, key, order, unit)
-    w = Window.partitionBy(key, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    within = d.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_in_{c}") for c in cols])
-    summary = d.groupBy(key, _CHUNK).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_cl_{c}") for c in cols]
+    w = Window.partitionBy(key, _CHUNK).orderBy(order)
+    wr = w.rowsBetween(Window.unboundedPreceding, 0)
+    within = d.select(
+        "*",
+        *[F.last(c, ignorenulls=True).over(wr).alias(f"_in_{c}") for c in cols],
+        *([F.lead(c).over(w).alias(f"_lead_{c}") for c in nxt] if want_next else []),
     )
-    wc = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_cl_{c}") for c in cols]
+    if want_next:
+        aggs.append(F.min_by(F.struct(*nxt), F.col(order)).alias("_first"))
+    summary = d.groupBy(key, _CHUNK).agg(*aggs)
+    wc = Window.partitionBy(key).orderBy(_CHUNK)
     carry = summary.select(
-        key, _CHUNK, *[F.last(f"_cl_{c}", ignorenulls=True).over(wc).alias(f"_carry_{c}") for c in cols]
+        key, _CHUNK,
+        *[F.last(f"_cl_{c}", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_carry_{c}")
+          for c in cols],
+        *([F.lead("_first").over(wc).alias("_ncarry")] if want_next else []),
     )
     joined = within.join(carry, [key, _CHUNK], "left")
+    is_last = F.col(f"_lead_{order}").isNull()
     return joined.select(
         *[F.col(c) for c in d.columns if c != _CHUNK],
         *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")).alias(f"{prefix}{c}") for c in cols],
+        *([F.when(is_last, F.col(f"_ncarry.{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}") for c in nxt]
+          if want_next else []),
     )

@@ -62,3 +62,37 @@ def rollup_report(rates: DataFrame, grain: str, diffed: Sequence[str], values: S
     for f in families:
         cols.update(getattr(M, f)())
     return r.select("*", *[c.alias(n) for n, c in cols.items()])
+
+
+def report_for_names(snapshots: DataFrame, names, keep_chunk: bool = False) -> DataFrame:
+    """The per-sample report restricted to what ``names`` reference.
+
+    ``names`` are identifiers found in user predicates.  Stored metrics,
+    ``<m>_diff`` / ``<m>_psec`` columns and derived indicators pull in
+    exactly the inputs they need, so the Parquet scan reads those columns
+    only.  Unknown identifiers (SQL keywords, functions) are ignored.
+    """
+    schema = MetricSchema.from_frame(snapshots)
+    known = set(schema.metrics)
+    derived_family = {n: f for f in M.FAMILY_INPUTS for n in getattr(M, f)()}
+    diffed: list[str] = []
+    values: list[str] = []
+    families: list[str] = []
+    for n in sorted(set(names)):
+        if n in derived_family:
+            families.append(derived_family[n])
+        elif n in known:
+            values.append(n)
+        elif n.endswith("_psec") or n.endswith("_diff"):
+            base = n[:-5]
+            if base in known and schema.kind(base) != "parameter":
+                diffed.append(base)
+    families = list(dict.fromkeys(families))
+    fd, fv = family_inputs(families)
+    diffed = _available(schema, list(dict.fromkeys(diffed + fd)))
+    values = _available(schema, list(dict.fromkeys(values + fv)))
+    r = deltas.sample_rates(snapshots, schema, diffed, passthrough=values, keep_chunk=keep_chunk)
+    cols = {}
+    for f in families:
+        cols.update(getattr(M, f)())
+    return r.select("*", *[c.alias(n) for n, c in cols.items()])

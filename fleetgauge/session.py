@@ -63,3 +63,21 @@ def build_session(master: str = "local[*]", app: str = "fleetgauge", shuffle_par
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse by several branches of a job.
+
+    With a shared checkpoint folder the result is checkpointed there (a
+    reliable lineage cut that survives executor loss); without one it is
+    persisted to executor memory and disk.
+    """
+    from pyspark import StorageLevel
+
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        return out
+    return cut_lineage(df)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
+from fleetgauge.jobs import alerts as AJ
 from fleetgauge.jobs import metrics as MJ
 from fleetgauge.jobs import rates as R
 from fleetgauge.jobs import rollups as RJ
@@ -35,7 +36,7 @@ CASES = [
         "refresh_hourly_rollup", "top_slow_sources_daily", "weekly_profile", "ten_minute_downsample",
         "series_bounds", "recent_samples", "gap_filled_hourly_series", "stale_series", "rollup_to_long",
     ]
-]
+] + [(n, getattr(AJ, n), getattr(AJ, n.upper() + "_SQL")) for n in ["process_summary", "unreachable_sources"]]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
