@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same, duck
 from fleetgauge.jobs import alerts as AJ
+from fleetgauge.jobs import ingest as IJ
 from fleetgauge.jobs import metrics as MJ
 from fleetgauge.jobs import rates as R
 from fleetgauge.jobs import rollups as RJ
@@ -36,7 +37,14 @@ CASES = [
         "refresh_hourly_rollup", "top_slow_sources_daily", "weekly_profile", "ten_minute_downsample",
         "series_bounds", "recent_samples", "gap_filled_hourly_series", "stale_series", "rollup_to_long",
     ]
-] + [(n, getattr(AJ, n), getattr(AJ, n.upper() + "_SQL")) for n in ["process_summary", "unreachable_sources"]]
+] + [(n, getattr(AJ, n), getattr(AJ, n.upper() + "_SQL")) for n in ["process_summary", "unreachable_sources"]] + [
+    (n, getattr(IJ, n), getattr(IJ, n.upper() + "_SQL"))
+    for n in [
+        "normalize_status_names", "capture_values_long", "capture_attributes", "replication_positions", "parse_loadavg",
+        "parse_cpu_stat", "parse_meminfo", "parse_vmstat", "mount_usage_percent", "new_metric_columns",
+        "late_capture_report",
+    ]
+]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
