@@ -30,7 +30,17 @@ def chunk_of(ts: Column | str, unit: str = CHUNK_UNIT) -> Column:
 
 
 def _prepare(df: DataFrame, key: str, order: str, unit: str) -> DataFrame:
-    return df.withColumn(_CHUNK, chunk_of(order, unit)).repartition(key, _CHUNK)
+    """Rows with a key and an order value, hash-partitioned by ``(key, chunk)``.
+
+    The explicit not-NULL filter keeps every branch built on this frame
+    identical, so they share one shuffle (a row without a key or time is
+    not part of any series).
+    """
+    return (
+        df.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
+        .withColumn(_CHUNK, chunk_of(order, unit))
+        .repartition(key, _CHUNK)
+    )
 
 
 def dedupe_in_chunks(d: DataFrame, key: str, order: str, tiebreak: str) -> DataFrame:
@@ -44,6 +54,19 @@ def dedupe_in_chunks(d: DataFrame, key: str, order: str, tiebreak: str) -> DataF
     return d.withColumn("_dup", F.coalesce(prev == F.col(order), F.lit(False))).filter(~F.col("_dup")).drop("_dup")
 
 
+def _chunk_carry(rows: DataFrame, key: str, flag: str, value: str, direction: str) -> DataFrame:
+    """Per (key, chunk): the boundary row value of the previous (or next) non-empty chunk.
+
+    ``rows`` holds one boundary row per chunk (marked by ``flag``); the
+    window over chunks is partitioned by the key alone but holds one row
+    per chunk, so even a very busy key is a small partition.
+    """
+    b = rows.filter(F.col(flag)).select(key, _CHUNK, F.col(value).alias("_b"))
+    wc = Window.partitionBy(key).orderBy(_CHUNK)
+    shifted = F.lag("_b").over(wc) if direction == "prev" else F.lead("_b").over(wc)
+    return b.select(key, _CHUNK, shifted.alias("_carry"))
+
+
 def with_previous(
     df: DataFrame,
     cols: Sequence[str],
@@ -65,23 +88,18 @@ def with_previous(
     d = _prepare(df, key, order, unit)
     if dedupe_by is not None:
         d = dedupe_in_chunks(d, key, order, dedupe_by)
-    ordering = [order, *tiebreak]
-    w = Window.partitionBy(key, _CHUNK).orderBy(*ordering)
+    w = Window.partitionBy(key, _CHUNK).orderBy(order, *tiebreak)
     carried = [order, *cols]
-
-    lagged = d.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carried])
-
-    last = d.groupBy(key, _CHUNK).agg(
-        F.max_by(F.struct(*carried), F.struct(*ordering)).alias("_last")
-    )
-    carry = last.select(
-        key,
-        _CHUNK,
-        F.lag("_last").over(Window.partitionBy(key).orderBy(_CHUNK)).alias("_carry"),
+    lagged = d.select(
+        "*",
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carried],
+        F.lead(order).over(w).isNull().alias("_is_last"),
+        F.struct(*carried).alias("_row"),
     )
+    carry = _chunk_carry(lagged, key, "_is_last", "_row", "prev")
     joined = lagged.join(carry, [key, _CHUNK], "left")
     first = F.col(f"_lag_{order}").isNull()
-    out = joined.select(
+    return joined.select(
         *[F.col(c) for c in d.columns if c != _CHUNK],
         *([F.col(_CHUNK)] if keep_chunk else []),
         *[
@@ -89,7 +107,6 @@ def with_previous(
             for c in carried
         ],
     )
-    return out
 
 
 def with_next(
@@ -105,13 +122,13 @@ def with_next(
     d = _prepare(df, key, order, unit)
     w = Window.partitionBy(key, _CHUNK).orderBy(order)
     carried = [order, *cols]
-    led = d.select("*", *[F.lead(c).over(w).alias(f"_lead_{c}") for c in carried])
-    first = d.groupBy(key, _CHUNK).agg(F.min_by(F.struct(*carried), F.col(order)).alias("_first"))
-    carry = first.select(
-        key,
-        _CHUNK,
-        F.lead("_first").over(Window.partitionBy(key).orderBy(_CHUNK)).alias("_carry"),
+    led = d.select(
+        "*",
+        *[F.lead(c).over(w).alias(f"_lead_{c}") for c in carried],
+        F.lag(order).over(w).isNull().alias("_is_first"),
+        F.struct(*carried).alias("_row"),
     )
+    carry = _chunk_carry(led, key, "_is_first", "_row", "next")
     joined = led.join(carry, [key, _CHUNK], "left")
     last = F.col(f"_lead_{order}").isNull()
     return joined.select(
@@ -139,7 +156,6 @@ def running_last(
     ``next_<c>`` for ``next_cols`` from the following row of the key, as
     ``with_next`` would, without a second shuffle.
     """
-    want_next = with_next_row
     nxt = [order, *[c for c in next_cols if c != order]]
     d = _prepare(df, key, order, unit)
     w = Window.partitionBy(key, _CHUNK).orderBy(order)
@@ -147,24 +163,28 @@ def running_last(
     within = d.select(
         "*",
         *[F.last(c, ignorenulls=True).over(wr).alias(f"_in_{c}") for c in cols],
-        *([F.lead(c).over(w).alias(f"_lead_{c}") for c in nxt] if want_next else []),
+        *([F.lead(c).over(w).alias(f"_lead_{c}") for c in nxt] if with_next_row else []),
+        F.lead(order).over(w).isNull().alias("_is_last"),
+        F.lag(order).over(w).isNull().alias("_is_first"),
     )
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_cl_{c}") for c in cols]
-    if want_next:
-        aggs.append(F.min_by(F.struct(*nxt), F.col(order)).alias("_first"))
-    summary = d.groupBy(key, _CHUNK).agg(*aggs)
+    # The running value at a chunk's last row summarises the chunk; carry
+    # the latest non-NULL summary of all earlier chunks.
+    b = within.filter(F.col("_is_last")).select(key, _CHUNK, *[F.col(f"_in_{c}").alias(f"_cl_{c}") for c in cols])
     wc = Window.partitionBy(key).orderBy(_CHUNK)
-    carry = summary.select(
+    carry = b.select(
         key, _CHUNK,
         *[F.last(f"_cl_{c}", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_carry_{c}")
           for c in cols],
-        *([F.lead("_first").over(wc).alias("_ncarry")] if want_next else []),
     )
     joined = within.join(carry, [key, _CHUNK], "left")
-    is_last = F.col(f"_lead_{order}").isNull()
+    if with_next_row:
+        firsts = within.withColumn("_row", F.struct(*nxt))
+        ncarry = _chunk_carry(firsts, key, "_is_first", "_row", "next").withColumnRenamed("_carry", "_ncarry")
+        joined = joined.join(ncarry, [key, _CHUNK], "left")
+    is_last = F.col(f"_lead_{order}").isNull() if with_next_row else None
     return joined.select(
         *[F.col(c) for c in d.columns if c != _CHUNK],
         *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")).alias(f"{prefix}{c}") for c in cols],
         *([F.when(is_last, F.col(f"_ncarry.{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}") for c in nxt]
-          if want_next else []),
+          if with_next_row else []),
     )
