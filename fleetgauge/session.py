@@ -43,7 +43,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def build_session(master: str = "local[*]", app: str = "fleetgauge", shuffle_partitions: int = 8,
-                  checkpoint: str | None = None, extra: dict | None = None) -> SparkSession:
+                  checkpoint: str | None = None, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the library expects (AQE on, UTC, UI off)."""
     b = (
         SparkSession.builder.master(master)
@@ -54,6 +55,8 @@ def build_session(master: str = "local[*]", app: str = "fleetgauge", shuffle_par
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if checkpoint:

@@ -1,0 +1,59 @@
+"""Versioned result logs for micro-batch jobs on plain Parquet.
+
+Each micro-batch writes its output into its own ``batch_id=<n>``
+partition with ``overwrite``, so a batch re-run after a failure replaces
+its partial output instead of duplicating it.  A commit marker is written
+last; a batch whose marker exists is skipped on replay.  The current state
+of a keyed result is the row of the highest batch for each key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def part_path(root: str, name: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{name}/batch_id={int(batch_id)}"
+
+
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(part_path(root, name, batch_id))
+
+
+def read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", f"{root.rstrip('/')}/{name}").parquet(f"{root.rstrip('/')}/{name}")
+    except AnalysisException:
+        return None
+
+
+def committed(spark: SparkSession, root: str) -> set[int]:
+    log = read_log(spark, root, "commits")
+    if log is None:
+        return set()
+    return {int(r["batch_id"]) for r in log.select("batch_id").distinct().collect()}
+
+
+def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    write_batch(spark.createDataFrame([(int(batch_id),)], "committed_batch long"), root, "commits", batch_id)
+
+
+def latest(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row of the highest ``batch_id`` per key (a partially aggregated ``max_by``)."""
+    cols = [c for c in df.columns if c not in key and c != "batch_id"]
+    g = df.groupBy(*key).agg(F.max_by(F.struct(*cols, "batch_id"), F.col("batch_id")).alias("_r"))
+    return g.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("_r.batch_id").alias("batch_id"))
+
+
+def state_as_of(spark: SparkSession, root: str, name: str, before_batch: int, schema: str) -> DataFrame:
+    """The state written by the latest committed batch before ``before_batch`` (empty when none)."""
+    done = [b for b in committed(spark, root) if b < before_batch]
+    log = read_log(spark, root, name)
+    if not done or log is None:
+        return spark.createDataFrame([], schema)
+    b = max(done)
+    return log.filter(F.col("batch_id") == b).drop("batch_id")
