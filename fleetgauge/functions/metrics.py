@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numeric import exact, inv_pct, mib, pct, ratio, round_double
+from fleetgauge.functions.numeric import exact, inv_pct, mib, pct, ratio
 
 STATEMENT_KINDS = (
     "com_select", "com_insert", "com_insert_select", "com_update", "com_delete",
@@ -152,10 +152,6 @@ def derived_metrics() -> dict[str, Column]:
     return out
 
 
-def round_half_away(c: Column, places: int) -> Column:
-    return round_double(c, places)
-
-
 BP = "innodb_buffer_pool"
 
 # Inputs of each family: (differenced metrics, stored values of the current sample).

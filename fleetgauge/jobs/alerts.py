@@ -71,7 +71,7 @@ def rule_firings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_firings(spark: SparkSession, firings: DataFrame, log_path: str) -> int:
     """Append firings to the alert log; rows already logged are skipped, so a replay adds nothing."""
-    return append_new(spark, firings, log_path, ["source_id", "alert_condition_id", "id"], by="day")
+    return append_new(spark, firings, log_path, ["source_id", "ts", "alert_condition_id"], by="day")
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -283,7 +283,7 @@ def recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = snapshots(spark, data_dir).select("source_id", "id", "ts", "questions")
     recent = series.since_cutoff(snaps, series.sample_cutoff)
     r = paired_rates(recent.drop("_cutoff"), ["questions"], keep_chunk=False)
-    cut = recent.select("source_id", "_cutoff").distinct()
+    cut = series.latest_per_source(snaps).select("source_id", series.sample_cutoff(F.col("ts_latest")).alias("_cutoff"))
     return r.join(cut, "source_id").filter(F.col("ts") >= F.col("_cutoff")).select("source_id", "ts", "id", "questions_psec")
 
 

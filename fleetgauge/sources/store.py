@@ -52,19 +52,26 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
     """Append rows of ``df`` whose ``key`` is not yet stored; returns rows appended.
 
     ``df`` is deduplicated on ``key`` first, so a batch that repeats itself
-    or a replay of an earlier batch adds nothing.
+    or a replay of an earlier batch adds nothing.  With ``by`` (a day or
+    month partition of ``ts``) and ``ts`` in the key, only the stored
+    partitions the new rows fall into are read for the anti-join.
     """
     new = df.dropDuplicates(list(key))
+    if by:
+        new = new.withColumn(by, PARTITION_EXPR[by](F.col("ts")))
     if _exists(spark, path):
-        stored = spark.read.parquet(path).select(*key)
-        new = new.join(stored, list(key), "left_anti")
+        stored = spark.read.parquet(path)
+        if by and "ts" in key:
+            parts = [r[0] for r in new.select(by).distinct().collect()]
+            stored = stored.filter(F.col(by).isin(parts))
+        new = new.join(stored.select(*key), list(key), "left_anti")
     staged = scratch_path(spark, "append")
     new.write.parquet(staged)
     new = spark.read.parquet(staged)
     n = new.count()
     if n:
         if by:
-            new.withColumn(by, PARTITION_EXPR[by](F.col("ts"))).write.mode("append").partitionBy(by).parquet(path)
+            new.write.mode("append").partitionBy(by).parquet(path)
         else:
             new.write.mode("append").parquet(path)
     return n

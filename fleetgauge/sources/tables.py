@@ -52,3 +52,23 @@ def read_snapshots(
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def read_snapshots_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    lower_id: int,
+    upper_id: int,
+    partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Stored samples from a relational database, read in parallel ranges of ``id``.
+
+    ``lower_id``/``upper_id`` only set the stride of the ``partitions``
+    range queries; rows outside them are still read by the edge partitions.
+    """
+    return spark.read.jdbc(
+        url, table, column="id", lowerBound=lower_id, upperBound=upper_id, numPartitions=partitions,
+        properties=properties or {},
+    )

@@ -73,7 +73,7 @@ class Cycle:
             b.unpersist()
             return
         self._arrivals(b, batch_id)
-        append_new(spark, b, self.store, ["source_id", "id"], by="day")
+        append_new(spark, b, self.store, ["source_id", "ts"], by="day")
         last = L.state_as_of(spark, self.root, "state_last", batch_id, self._last_schema(b))
         mins = b.groupBy("source_id").agg(F.min("ts").alias("_m"))
         j = mins.join(last.select("source_id", F.col("ts").alias("_last_ts")), "source_id", "left")
@@ -182,7 +182,7 @@ class Cycle:
         eps = _stage(eps, f"{work}/episodes")
         L.write_batch(eps.drop("notified"), self.root, "episodes", batch_id)
         notes = _stage(episode_notices(rows, eps, self.rules, state), f"{work}/notices")
-        append_new(spark, notes, f"{self.root.rstrip('/')}/outbox", ["source_id", "alert_condition_id", "ts", "kind"])
+        append_new(spark, notes, f"{self.root.rstrip('/')}/outbox", ["source_id", "alert_condition_id", "ts", "kind"], by="day")
         had = notes.filter(F.col("kind") == "firing").select("source_id", "alert_condition_id", "ts_start").distinct()
         new_state = next_alert_state(eps, had, report, ids)
         keep = state.join(new_state.select("source_id", "alert_condition_id"), ["source_id", "alert_condition_id"], "left_anti")
