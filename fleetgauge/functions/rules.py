@@ -41,16 +41,26 @@ def truth(c: Column, dtype: T.DataType) -> Column:
     return F.lit(False)
 
 
-def predicate(df: DataFrame, text: str | None) -> Column | None:
-    """The truth Column of ``text`` over ``df``; None when it does not resolve."""
+def schema_probe(df: DataFrame) -> DataFrame:
+    """An empty frame with ``df``'s schema: resolving expressions on it costs no plan analysis."""
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
+def predicate(df: DataFrame, text: str | None, probe: DataFrame | None = None) -> Column | None:
+    """The truth Column of ``text`` over ``df``; None when it does not resolve.
+
+    The expression's type is resolved on ``probe`` (an empty frame with the
+    same schema) rather than on ``df``, whose plan may be deep.
+    """
     t = (text or "").strip()
     if not t:
         return F.lit(True)
     spark = df.sparkSession
+    probe = probe if probe is not None else schema_probe(df)
     try:
         with lenient_arithmetic(spark):
             c = F.expr(t)
-            dtype = df.select(c.alias("_v")).schema["_v"].dataType
+            dtype = probe.select(c.alias("_v")).schema["_v"].dataType
     except Exception:
         return None
     return truth(c, dtype)
@@ -74,8 +84,9 @@ def with_predicates(df: DataFrame, texts: dict[str, str | None], extra=()) -> tu
     """
     cols, errors = [], {}
     spark = df.sparkSession
+    probe = schema_probe(df)
     for name, text in texts.items():
-        c = predicate(df, text)
+        c = predicate(df, text, probe)
         if c is None:
             errors[name] = "does not resolve"
             c = F.lit(False)
