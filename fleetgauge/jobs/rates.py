@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numeric import exact, pct, ratio
-from fleetgauge.jobs.sqlparts import bucket, counter, paired_cte, rnd, samples_cte, signed
+from fleetgauge.functions.numeric import pct, ratio
+from fleetgauge.jobs.sqlparts import bucket, counter, paired_cte, rnd, signed
 from fleetgauge.operators import deltas
 from fleetgauge.operators.rollups import rollup
 from fleetgauge.schema import MetricSchema

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetgauge.session import scratch_path
 
@@ -41,13 +40,6 @@ def write_partitioned(df: DataFrame, path: str, by: str = "day", mode: str = "ov
     out.repartition(by).write.mode(mode).partitionBy(by).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema)
-
-
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], by: str | None = None) -> int:
     """Append rows of ``df`` whose ``key`` is not yet stored; returns rows appended.
 
