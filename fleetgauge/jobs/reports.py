@@ -187,17 +187,50 @@ def report_text() -> Column:
     return F.concat_ws("\n", *lines)
 
 
-def hourly_report(snaps: DataFrame) -> DataFrame:
-    """Hourly rollup rows with every derived indicator (derived after rolling up)."""
+def grain_report(snaps: DataFrame, grain: str = "hour") -> DataFrame:
+    """Rollup rows of ``grain`` with every derived indicator (derived after rolling up)."""
     schema = MetricSchema.from_frame(snaps)
     diffed, values = family_inputs(ALL_FAMILIES)
     diffed = [m for m in dict.fromkeys(diffed + ["uptime", "questions"]) if m in schema.metrics]
     values = [m for m in dict.fromkeys(values + ["uptime"]) if m in schema.metrics]
     rates = deltas.sample_rates(snaps, schema, diffed, passthrough=values, keep_chunk=True)
-    h = rollup(rates, "hour", values, diffed)
+    h = rollup(rates, grain, values, diffed)
     return h.select("*", *[col.alias(n) for n, col in M.derived_metrics().items()])
 
 
+def hourly_report(snaps: DataFrame) -> DataFrame:
+    return grain_report(snaps, "hour")
+
+
+REPORT_KEYS = ["source_id", "ts", "id", "ts_diff_seconds"]
+
+
+def _report_columns(df: DataFrame) -> list:
+    derived = list(M.derived_metrics())
+    rates = sorted(c for c in df.columns if c.endswith("_psec"))
+    return [*REPORT_KEYS, *[c for c in ("end_ts",) if c in df.columns], *derived, *rates]
+
+
+def hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly report table: every derived indicator and rate per server and hour."""
+    h = grain_report(snapshots(spark, data_dir), "hour")
+    return h.select(*_report_columns(h))
+
+
+def day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report table: every derived indicator and rate per server and UTC day."""
+    d = grain_report(snapshots(spark, data_dir), "day")
+    return d.select(*_report_columns(d))
+
+
+def sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-sample report table: every derived indicator and rate per paired sample."""
+    from fleetgauge.plans.report import report_rows
+
+    r = report_rows(snapshots(spark, data_dir))
+    return r.select(*_report_columns(r))
+
+
 def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable summary per hourly report row: period, uptime, metric sections, replica catch-up."""
     h = hourly_report(snapshots(spark, data_dir))

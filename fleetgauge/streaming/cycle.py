@@ -53,6 +53,7 @@ class Cycle:
     sources: DataFrame
     rate_metrics: Sequence[str] = ("questions", "threads_connected")
     _enabled: list[Row] = field(default_factory=list)
+    _done: set = field(default_factory=set)
 
     def __post_init__(self):
         self._enabled = A.enabled_rules(self.rules)
@@ -65,8 +66,10 @@ class Cycle:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in L.committed(spark, self.root):
+        done = L.committed(spark, self.root)
+        if batch_id in done:
             return
+        self._done = done
         b = batch.cache()
         if b.isEmpty():
             L.commit(spark, self.root, batch_id)
@@ -74,7 +77,7 @@ class Cycle:
             return
         self._arrivals(b, batch_id)
         append_new(spark, b, self.store, ["source_id", "ts"], by="day")
-        last = L.state_as_of(spark, self.root, "state_last", batch_id, self._last_schema(b))
+        last = L.state_as_of(spark, self.root, "state_last", batch_id, self._last_schema(b), self._done)
         mins = b.groupBy("source_id").agg(F.min("ts").alias("_m"))
         j = mins.join(last.select("source_id", F.col("ts").alias("_last_ts")), "source_id", "left")
         late_sources = [r["source_id"] for r in j.filter(F.col("_m") <= F.col("_last_ts")).select("source_id").collect()]
@@ -112,7 +115,7 @@ class Cycle:
 
     def _arrivals(self, b: DataFrame, batch_id: int) -> None:
         spark = b.sparkSession
-        prior = L.state_as_of(spark, self.root, "state_last", batch_id, self._last_schema(b)).select(
+        prior = L.state_as_of(spark, self.root, "state_last", batch_id, self._last_schema(b), self._done).select(
             "source_id", F.col("ts").alias("_prior")
         )
         w = Window.partitionBy("source_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
@@ -164,7 +167,7 @@ class Cycle:
     def _alerts(self, spark, report: DataFrame, batch_id: int, late_sources, names) -> None:
         if not self._enabled:
             return
-        state = L.state_as_of(spark, self.root, "state_alerts", batch_id, ALERT_STATE_SCHEMA)
+        state = L.state_as_of(spark, self.root, "state_alerts", batch_id, ALERT_STATE_SCHEMA, self._done)
         flagged, ids, _ = A.evaluate_rules(report, self._enabled, self.sources)
         if late_sources:
             flagged = flagged.filter(~F.col("source_id").isin(*late_sources))

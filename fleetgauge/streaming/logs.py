@@ -49,11 +49,17 @@ def latest(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return g.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("_r.batch_id").alias("batch_id"))
 
 
-def state_as_of(spark: SparkSession, root: str, name: str, before_batch: int, schema: str) -> DataFrame:
+def state_as_of(spark: SparkSession, root: str, name: str, before_batch: int, schema: str,
+                done_batches: set[int] | None = None) -> DataFrame:
     """The state written by the latest committed batch before ``before_batch`` (empty when none)."""
-    done = [b for b in committed(spark, root) if b < before_batch]
+    done = [b for b in (committed(spark, root) if done_batches is None else done_batches) if b < before_batch]
     log = read_log(spark, root, name)
     if not done or log is None:
         return spark.createDataFrame([], schema)
-    b = max(done)
-    return log.filter(F.col("batch_id") == b).drop("batch_id")
+    # A committed batch may have written no state (an empty batch): take the
+    # latest committed batch that did.
+    cand = log.filter(F.col("batch_id").isin(done))
+    b = cand.agg(F.max("batch_id")).first()[0]
+    if b is None:
+        return spark.createDataFrame([], schema)
+    return cand.filter(F.col("batch_id") == b).drop("batch_id")
