@@ -44,7 +44,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def build_session(master: str = "local[*]", app: str = "fleetgauge", shuffle_partitions: int = 8,
                   checkpoint: str | None = None, extra: dict | None = None,
-                  driver_memory: str = "8g") -> SparkSession:
+                  driver_memory: str = "4g") -> SparkSession:
     """A session with the settings the library expects (AQE on, UTC, UI off)."""
     b = (
         SparkSession.builder.master(master)
