@@ -53,16 +53,19 @@ def host_flags(sources: DataFrame, rules: Sequence[Row]) -> tuple[DataFrame, lis
     return flagged.select("source_id", *texts.keys()), ids
 
 
-def evaluate_rules(report: DataFrame, rules: Sequence[Row], sources: DataFrame) -> tuple[DataFrame, list[int], dict]:
+def evaluate_rules(report: DataFrame, rules: Sequence[Row], sources: DataFrame,
+                   hosts: tuple[DataFrame, list[int]] | None = None) -> tuple[DataFrame, list[int], dict]:
     """Report rows plus ``_fire_<id>`` per enabled rule (condition AND host predicate).
 
     Returns the frame, the evaluated rule ids, and ``{id: reason}`` for
     rules whose text does not resolve against the report (they never fire).
+    ``hosts`` may pass host flags prepared once (``prepared_hosts``) for
+    repeated evaluations, as a stream does per micro-batch.
     """
-    hosts, host_ids = host_flags(sources, rules)
+    hosts_df, host_ids = hosts if hosts is not None else prepared_hosts(sources, rules)
     df = report
     if host_ids:
-        df = df.join(bounded_broadcast(hosts), "source_id", "left")
+        df = df.join(hosts_df, "source_id", "left")
     texts = {f"_cond_{r['alert_condition_id']}": r["condition_eval"] for r in rules}
     ids = [r["alert_condition_id"] for r in rules]
     fires = []
@@ -76,6 +79,12 @@ def evaluate_rules(report: DataFrame, rules: Sequence[Row], sources: DataFrame)
     return with_conds.select(*report.columns, *fires), ids, errors
 
 
+def prepared_hosts(sources: DataFrame, rules: Sequence[Row]) -> tuple[DataFrame, list[int]]:
+    """Host flags per source, marked for broadcast when the fleet table is within the size bound."""
+    hosts, host_ids = host_flags(sources, rules)
+    return (bounded_broadcast(hosts) if host_ids else hosts), host_ids
+
+
 def firings(flagged: DataFrame, ids: Sequence[int]) -> DataFrame:
     """One row per (report row, rule) that fired."""
     arr = F.array(*[F.struct(F.lit(i).cast("int").alias("alert_condition_id"), F.col(flag(i)).alias("_f")) for i in ids])

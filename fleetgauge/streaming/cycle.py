@@ -54,9 +54,11 @@ class Cycle:
     rate_metrics: Sequence[str] = ("questions", "threads_connected")
     _enabled: list[Row] = field(default_factory=list)
     _done: set = field(default_factory=set)
+    _hosts: tuple | None = None
 
     def __post_init__(self):
         self._enabled = A.enabled_rules(self.rules)
+        self._hosts = A.prepared_hosts(self.sources, self._enabled)
 
     @property
     def store(self) -> str:
@@ -149,7 +151,10 @@ class Cycle:
         # reaches the Parquet scan, so older batch files are skipped by their
         # statistics.
         lo = report.agg(F.min(F.date_trunc("day", "ts"))).first()[0]
-        rates = L.latest(L.read_log(spark, self.root, "rates").filter(F.col("ts") >= F.lit(lo)), ["source_id", "ts"])
+        rates = _stage(
+            L.latest(L.read_log(spark, self.root, "rates").filter(F.col("ts") >= F.lit(lo)), ["source_id", "ts"]),
+            f"{self._work(batch_id)}/rates",
+        )
         m = "questions"
         out = None
         for g in GRAINS:
@@ -168,7 +173,7 @@ class Cycle:
         if not self._enabled:
             return
         state = L.state_as_of(spark, self.root, "state_alerts", batch_id, ALERT_STATE_SCHEMA, self._done)
-        flagged, ids, _ = A.evaluate_rules(report, self._enabled, self.sources)
+        flagged, ids, _ = A.evaluate_rules(report, self._enabled, self.sources, self._hosts)
         if late_sources:
             flagged = flagged.filter(~F.col("source_id").isin(*late_sources))
         long = flagged.select("source_id", "ts", F.inline(F.array(*[
@@ -194,7 +199,7 @@ class Cycle:
     def _recompute_sources(self, spark, late_sources, names, work):
         store = spark.read.parquet(self.store).drop("day").filter(F.col("source_id").isin(*late_sources))
         report = _stage(report_for_names(store, names), f"{work}/report")
-        flagged, ids, _ = A.evaluate_rules(report, self._enabled, self.sources)
+        flagged, ids, _ = A.evaluate_rules(report, self._enabled, self.sources, self._hosts)
         long = flagged.select("source_id", "ts", F.inline(F.array(*[
             F.struct(F.lit(i).cast("int").alias("alert_condition_id"), F.col(A.flag(i)).alias("fired")) for i in ids
         ])))
