@@ -22,6 +22,7 @@ def _ts(hms: str) -> datetime:
     return datetime(2026, 1, 5, h, m, s)
 
 
+# Made-up rule flags for the test: the worked episode case.
 HAND = [("00:00:00", False), ("00:05:00", True), ("00:10:00", True), ("00:14:58", True), ("00:20:00", True),
         ("00:25:00", None), ("00:30:00", True), ("00:35:00", False)]
 
@@ -113,6 +114,7 @@ def test_mark_notified_uses_first_receipt_and_ignores_strays(spark):
     rows = A.episode_rows(flagged, [1])
     eps = A.episodes(rows)
     notes = A.notices(rows, eps, rules)
+    # Made-up delivery receipts for the test, one of them for an unknown episode.
     receipts = spark.createDataFrame(
         [("s1", 1, _ts("00:05:00"), _ts("00:16:00")), ("s1", 1, _ts("00:05:00"), _ts("00:15:30")),
          ("s1", 1, _ts("00:30:00"), _ts("00:31:00")), ("s9", 7, _ts("00:05:00"), _ts("00:15:00"))],

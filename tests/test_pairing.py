@@ -15,6 +15,7 @@ SCHEMA = "source_id string, id long, ts timestamp, v long"
 
 
 def _rows():
+    """Made-up samples for the test."""
     rnd = random.Random(7)
     out, i = [], 0
     start = datetime(2026, 1, 1)

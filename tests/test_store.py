@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.jobs.ingest import add_metric_columns
 from fleetgauge.sources.store import append_new, purge_alert_log, purge_snapshots, replace_buckets, write_partitioned
 
+# Made-up samples for the test.
 SCHEMA = "source_id string, id long, ts timestamp, questions long"
 
 
