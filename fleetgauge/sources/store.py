@@ -13,13 +13,12 @@ No table format is assumed, only partitioned Parquet directories:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.session import scratch_path
-
 PARTITION_EXPR = {
     "day": lambda ts: F.date_format(ts, "yyyy-MM-dd"),
     "month": lambda ts: F.date_format(ts, "yyyy-MM"),
@@ -57,7 +56,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
             parts = [r[0] for r in new.select(by).distinct().collect()]
             stored = stored.filter(F.col(by).isin(parts))
         new = new.join(stored.select(*key), list(key), "left_anti")
-    staged = scratch_path(spark, "append")
+    staged = _staging_path(path)
     new.write.parquet(staged)
     new = spark.read.parquet(staged)
     n = new.count()
@@ -66,9 +65,22 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
             new.write.mode("append").partitionBy(by).parquet(path)
         else:
             new.write.mode("append").parquet(path)
+    _remove(spark, staged)
     return n
 
 
+def _staging_path(path: str) -> str:
+    """A fresh folder beside ``path`` (same shared storage) for staging a write."""
+    return f"{path.rstrip('/')}.staging/{uuid.uuid4().hex}"
+
+
+def _remove(spark: SparkSession, staged: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(staged)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -89,7 +101,7 @@ def replace_buckets(spark: SparkSession, path: str, refreshed: DataFrame, key: S
     stored = spark.read.parquet(path)
     keep = stored.join(touched, by, "left_semi").join(fresh.select(*key), list(key), "left_anti")
     merged = keep.unionByName(fresh.select(*stored.columns))
-    staged = scratch_path(spark, "replace")
+    staged = _staging_path(path)
     merged.write.partitionBy(by).parquet(staged)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -97,6 +109,7 @@ def replace_buckets(spark: SparkSession, path: str, refreshed: DataFrame, key: S
         spark.read.parquet(staged).write.mode("overwrite").partitionBy(by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    _remove(spark, staged)
 
 
 def purge_snapshots(spark: SparkSession, store_path: str, out_path: str, days: int = 182) -> DataFrame:
