@@ -385,3 +385,28 @@ def collect_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.collect_series(series.to_long(h, LONG_MEASURES)).select(
         "source_id", "variable_name", "id", "ts_min", "ts_max", "points"
     )
+
+
+# --- writing the tables ---------------------------------------------------------
+
+def write_hourly_rollup(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the hourly rollup table partitioned by UTC day."""
+    from fleetgauge.sources.store import write_partitioned
+
+    write_partitioned(hourly_rollup(spark, data_dir), out, "day")
+
+
+def write_daily_rollup(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the daily rollup table partitioned by UTC month."""
+    from fleetgauge.sources.store import write_partitioned
+
+    write_partitioned(daily_rollup(spark, data_dir), out, "month")
+
+
+def write_deduplicated_store(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the sample store keyed by (source, time): the least id of each second kept, partitioned by day."""
+    from fleetgauge.sources.store import write_partitioned
+
+    snaps = snapshots(spark, data_dir)
+    kept = deltas.dedupe_snapshots(snaps).drop("dropped")
+    write_partitioned(kept, out, "day")

@@ -77,3 +77,22 @@ def test_evolve_adds_drops_orphans_and_retypes(spark):
     assert out.columns == ["source_id", "id", "threads_connected", "custom_1", "new_status"]
     assert changes == {"added": ["new_status"], "dropped": ["custom_2", "custom_2_time"], "retyped": ["threads_connected"]}
     assert dict(out.dtypes)["threads_connected"] == "bigint"
+
+
+def test_rollup_and_store_tables_round_trip(spark, sf001):
+    from fleetgauge.jobs import rates as R
+    from fleetgauge.jobs import rollups as RJ
+
+    base = tempfile.mkdtemp(prefix="tables-")
+    RJ.write_hourly_rollup(spark, sf001, os.path.join(base, "hourly"))
+    RJ.write_daily_rollup(spark, sf001, os.path.join(base, "daily"))
+    RJ.write_deduplicated_store(spark, sf001, os.path.join(base, "store"))
+    assert any(d.startswith("day=") for d in os.listdir(os.path.join(base, "hourly")))
+    assert any(d.startswith("month=") for d in os.listdir(os.path.join(base, "daily")))
+    hourly = spark.read.parquet(os.path.join(base, "hourly")).drop("day")
+    assert hourly.count() == RJ.hourly_rollup(spark, sf001).count()
+    store = spark.read.parquet(os.path.join(base, "store"))
+    assert store.count() == R.dedupe_snapshots(spark, sf001).count()
+    # Deduplicating the written store again changes nothing.
+    again = store.groupBy("source_id", "ts").count().filter("count > 1").count()
+    assert again == 0
