@@ -108,13 +108,24 @@ def parameter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deltas.parameter_changes(snapshots(spark, data_dir))
 
 
-def parameter_changes_sql(params: list[str]) -> str:
+def parameter_changes_sql(params) -> str:
     unions = " UNION ALL ".join(
         f"SELECT source_id, ts, '{p}' AS variable_name, prev_{p} AS old_value, {p} AS new_value FROM p "
         f"WHERE prev_{p} IS NOT NULL AND {p} IS NOT NULL AND prev_{p} <> {p}"
         for p in params
     )
-    return "WITH " + paired_cte(params) + " " + unions
+    return "WITH " + paired_cte(list(params)) + " " + unions
+
+
+# The configuration columns (decimal(20,0)) of the fleet's sample store.
+STORE_PARAMETERS = (
+    "max_connections", "thread_cache_size", "table_open_cache", "table_cache", "table_definition_cache",
+    "tmp_table_size", "max_heap_table_size", "innodb_buffer_pool_size", "innodb_flush_log_at_trx_commit",
+    "key_buffer_size", "key_cache_block_size", "long_query_time", "max_binlog_size", "max_relay_log_size",
+    "relay_log_space_limit", "auto_increment_increment", "query_cache_type", "delay_key_write",
+    "concurrent_insert", "sync_binlog", "max_join_size",
+)
+PARAMETER_CHANGES_SQL = parameter_changes_sql(STORE_PARAMETERS)
 
 
 # --- latest_sample --------------------------------------------------------

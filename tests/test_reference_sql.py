@@ -54,4 +54,5 @@ def test_job_matches_reference_sql(spark, sf001, name, job, sql):
 
 def test_parameter_changes(spark, sf001):
     params = MetricSchema.from_frame(spark.read.parquet(f"{sf001}/snapshots.parquet")).parameters
-    assert_same(R.parameter_changes(spark, sf001), duck(sf001, R.parameter_changes_sql(list(params))))
+    assert set(params) == set(R.STORE_PARAMETERS)
+    assert_same(R.parameter_changes(spark, sf001), duck(sf001, R.PARAMETER_CHANGES_SQL))
