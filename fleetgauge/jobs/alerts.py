@@ -33,9 +33,16 @@ class AlertState:
     _rows: DataFrame | None = None
 
     def rows(self) -> DataFrame:
-        """Firing rows with their episode start; computed once and reused by every branch."""
+        """Firing rows with their episode start; computed once and reused by every branch.
+
+        The narrow flag table is materialized first, keeping its (source, day)
+        partitioning, so the episode passes plan against a short scan and
+        need no further shuffle of the rows.
+        """
         if self._rows is None:
-            self._rows = materialize(A.episode_rows(self.flagged, self.ids))
+            cols = ["source_id", "ts", *[c for c in ("_chunk",) if c in self.flagged.columns]]
+            flags = materialize(self.flagged.select(*cols, *[A.flag(i) for i in self.ids]))
+            self._rows = materialize(A.episode_rows(flags, self.ids))
         return self._rows
 
     def episodes(self) -> DataFrame:
@@ -54,7 +61,7 @@ def evaluate(snaps: DataFrame, rules: DataFrame, sources: DataFrame) -> AlertSta
     """
     enabled = A.enabled_rules(rules)
     names = referenced_names([r["condition_eval"] for r in enabled])
-    report = report_for_names(snaps, names)
+    report = report_for_names(snaps, names, keep_chunk=True)
     flagged, ids, errors = A.evaluate_rules(report, enabled, sources)
     return AlertState(rules, sources, flagged, ids, errors)
 

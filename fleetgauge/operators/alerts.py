@@ -101,10 +101,11 @@ def episode_rows(flagged: DataFrame, ids: Sequence[int]) -> DataFrame:
     Columns: ``source_id, alert_condition_id, ts, ts_start, next_ts``.
     """
     fl = [flag(i) for i in ids]
-    base = flagged.select("source_id", "ts", *fl)
-    prev = with_previous(base, fl)
+    chunk = ["_chunk"] if "_chunk" in flagged.columns else []
+    base = flagged.select("source_id", "ts", *chunk, *fl)
+    prev = with_previous(base, fl, keep_chunk=True)
     starts = prev.select(
-        "source_id", "ts", *fl,
+        "source_id", "ts", "_chunk", *fl,
         *[F.when(F.col(f) & ~F.coalesce(F.col(f"prev_{f}"), F.lit(False)), F.col("ts")).alias(f"_start_{i}")
           for f, i in zip(fl, ids)],
     )

@@ -36,11 +36,12 @@ def _prepare(df: DataFrame, key: str, order: str, unit: str) -> DataFrame:
     identical, so they share one shuffle (a row without a key or time is
     not part of any series).
     """
-    return (
-        df.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
-        .withColumn(_CHUNK, chunk_of(order, unit))
-        .repartition(key, _CHUNK)
-    )
+    df = df.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
+    if _CHUNK in df.columns:
+        # Already chunked (e.g. the output of an earlier pass with keep_chunk):
+        # the windows below reuse that partitioning instead of shuffling again.
+        return df
+    return df.withColumn(_CHUNK, chunk_of(order, unit)).repartition(key, _CHUNK)
 
 
 def dedupe_in_chunks(d: DataFrame, key: str, order: str, tiebreak: str) -> DataFrame:
