@@ -25,3 +25,15 @@ def test_text_report_marks_missing_values(spark, sf001):
     rows = RP.text_report(spark, sf001).limit(50).collect()
     assert rows and all(r.report.startswith("Report period: ") for r in rows)
     assert all("null" not in r.report for r in rows)
+
+
+def test_days_equal_merged_hours(spark, sf001):
+    from fleetgauge.jobs.rates import snapshots
+    from fleetgauge.operators.rollups import merge_rollup
+
+    snaps = snapshots(spark, sf001)
+    hours = RJ.hourly_rollup_of(snaps)
+    merged = merge_rollup(hours, "day", RJ.ROLLUP_VALUES, RJ.ROLLUP_DIFFED)
+    cols = ["source_id", "ts", "id", "ts_diff_seconds", "questions", "questions_diff", "questions_psec",
+            "threads_connected", "threads_connected_diff", "max_connections"]
+    assert _rows(merged, cols) == _rows(RJ.daily_rollup(spark, sf001), cols)
