@@ -80,3 +80,15 @@ def test_pairing_plans_shuffle_once_and_use_no_python(spark, sf001):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = R.hourly_query_rate(spark, sf001)._jdf.queryExecution().explainString(mode)
     assert "ReadSchema: struct<id:bigint,source_id:string,ts:timestamp,questions:bigint,queries:bigint,slow_queries:bigint>" in text
+
+
+def test_rule_report_reads_only_referenced_columns(spark, sf001):
+    from fleetgauge.jobs import alerts as AJ
+
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = AJ.rule_firings(spark, sf001)._jdf.queryExecution().explainString(mode)
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema: struct<id:bigint,source_id")]
+    assert schemas
+    for s in schemas:
+        assert "seconds_behind_master" in s          # referenced by a rule
+        assert "handler_read_rnd_next" not in s      # referenced by no rule
