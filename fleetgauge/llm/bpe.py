@@ -29,6 +29,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.batches import in_small_batches
+
 PRE_TOKENS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -45,7 +47,7 @@ def byte_alphabet() -> dict[str, int]:
 class Remembered(dict):
     """Results of ``compute`` by argument; it starts afresh when full, which bounds memory and not results."""
 
-    def __init__(self, compute: Callable, size: int = 1_000_000):
+    def __init__(self, compute: Callable, size: int):
         self.compute, self.size = compute, size
 
     def __missing__(self, key):
@@ -83,9 +85,9 @@ class Automaton:
         self.label_bytes = np.frombuffer(b"".join(labels), np.uint8)
         self.label_size = np.array([*map(len, labels)])
         self.label_start = self.label_size.cumsum() - self.label_size
-        self.arcs = Remembered(lambda pair: self.arc(*pair))
-        self.words = Remembered(lambda word: np.array(self.encode_word(word.encode()), "<u4").tobytes())
-        self.chunks = Remembered(lambda chunk: self.encode_chunk(" " + chunk))
+        self.arcs = Remembered(lambda pair: self.arc(*pair), 300_000)
+        self.words = Remembered(lambda word: np.array(self.encode_word(word.encode()), "<u4").tobytes(), 200_000)
+        self.chunks = Remembered(lambda chunk: self.encode_chunk(" " + chunk), 400_000)
         self.pre_tokens = regex.compile(PRE_TOKENS)
         self.splitter = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
@@ -197,11 +199,11 @@ class Tokenizer:
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``docs`` with ``token_ids`` (see ``Tokenizer.encode``) and ``n_tokens``; both replace columns of that name."""
-    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumn(
+    return in_small_batches(docs).withColumn("token_ids", tokenizer.encode("text")).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
     )
 
 
 def decode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``docs`` with ``text`` decoded from ``token_ids``."""
-    return docs.withColumn("text", tokenizer.decode("token_ids"))
+    return in_small_batches(docs).withColumn("text", tokenizer.decode("token_ids"))

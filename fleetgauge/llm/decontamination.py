@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.batches import in_small_batches
+
 WINDOW_WORDS = 13
 BLOCK_BYTES = 8_000_000
 """Benchmark text that is broadcast at once; a larger benchmark is searched for in several blocks."""
@@ -166,7 +168,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     words and no hits; an empty benchmark hits nothing.  New columns replace
     those of the same name.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     n = 1 + int(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
     found = []

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
+from fleetgauge.llm.batches import in_small_batches
 from fleetgauge.llm.components import connected_components
 from fleetgauge.session import cut_lineage
 
@@ -134,7 +135,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Rows that repeat an id are returned as often; a row without an id gets its
     group's least id, or null if no member has one.
     """
-    prints = cut_lineage(docs.select("doc_id", fingerprint("text").alias("print")))
+    prints = cut_lineage(in_small_batches(docs).select("doc_id", fingerprint("text").alias("print")))
     entries = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(entries))
     rooted = entries.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.batches import in_small_batches
+
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
@@ -164,5 +166,5 @@ def apply_rules(
     verdict = "_verdict"
     while verdict in docs.columns:
         verdict += "_"
-    found = docs.withColumn(verdict, judged("text", cascade, measures))
+    found = in_small_batches(docs).withColumn(verdict, judged("text", cascade, measures))
     return found.withColumns({c: F.col(verdict)[c] for c in ("kept", *measures)}).drop(verdict)

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import bpe, decontamination, near_duplicates, quality_rules, secret_scan
+from fleetgauge.llm import (
+    bpe, decontamination, license_scan, near_duplicates, personal_data, quality_classifier, quality_rules, secret_scan,
+)
 from fleetgauge.sources.tables import read_table
 
 
@@ -24,6 +26,31 @@ def joined_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four fifths of the ids; the rest are held out."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_documents(docs, quality_classifier.fit(docs, known))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the plain kinds, a digest of their spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    of_kind = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long")
+    plain = F.filter("personal_data", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    return found.select(
+        "doc_id", *(of_kind(kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
+        F.sha2(joined_spans(plain), 256).alias("base_sha256"), joined_spans(F.col("personal_data")).alias("spans"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known license text or notice in the documents."""
+    return license_scan.find_licenses(read_table(spark, data_dir, "documents"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the verdict of the quality rules for every document."""
     found = quality_rules.apply_rules(read_table(spark, data_dir, "documents"), measures=quality_rules.MEASURES)

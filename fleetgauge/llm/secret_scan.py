@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.batches import in_small_batches
 from fleetgauge.llm.forest import Forest
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
@@ -158,7 +159,7 @@ def find_secrets(docs: DataFrame, detector: Detector | None = None) -> DataFrame
     Null and empty texts have none.  The detector is a few hundred kB and sent
     to the executors once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(detector or train_detector(docs))
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(detector or train_detector(docs))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     @F.arrow_udf("array<struct<start:bigint,end:bigint,score:double>>")
