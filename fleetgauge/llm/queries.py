@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import (
-    bpe, decontamination, license_scan, near_duplicates, personal_data, quality_classifier, quality_rules, secret_scan,
+    bpe, decontamination, license_scan, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_text,
+    secret_scan,
 )
 from fleetgauge.sources.tables import read_table
 
@@ -75,6 +76,12 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurs again somewhere, and a digest of what is left without it."""
+    found = repeated_text.remove_repeated(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the least id in its group of near copies."""
     found = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
