@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +84,7 @@ def runs_of(data: bytes) -> tuple[np.ndarray, ...]:
 
 
 RUN = T.StructType().add("first", T.LongType()).add("starts", T.LongType()).add("anchor", T.LongType()).add("whole", T.LongType())
+PIECE = T.StructType().add("anchor", T.LongType()).add("kinds", T.LongType()).add("first", T.LongType()).add("piece", T.BinaryType())
 STRETCH = T.StructType().add("first", T.LongType()).add("past", T.LongType())
 
 
@@ -129,6 +131,29 @@ def shared_in_group(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(groups, pa.list_(pa.list_(pa.struct([("first", pa.int64()), ("past", pa.int64())]))))
 
 
+@F.arrow_udf(T.BinaryType())
+def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts compressed for their way through a shuffle."""
+    compressor = zstandard.ZstdCompressor(3)
+    for batch in batches:
+        yield pa.array([compressor.compress((t.as_py() or "").encode()) for t in batch], pa.binary())
+
+
+@F.arrow_udf(T.ArrayType(PIECE))
+def cut_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The bytes of each run of a packed text."""
+    kind = pa.struct([("anchor", pa.int64()), ("kinds", pa.int64()), ("first", pa.int64()), ("piece", pa.binary())])
+    for texts, runs in batches:
+        out = []
+        for text, own in zip(texts, runs.to_pylist()):
+            data = zstandard.decompress(text.as_py())
+            out.append([
+                {"anchor": r["anchor"], "kinds": r["kinds"], "first": r["first"], "piece": data[r["first"] : r["first"] + r["starts"] + LENGTH - 1]}
+                for r in own
+            ])
+        yield pa.array(out, pa.list_(kind))
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def string_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
@@ -142,17 +167,17 @@ def string_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``key``, ``first`` and ``past`` of stretches that repeated strings cover; ``docs`` has ``key`` and ``text``."""
     runs = docs.select("key", F.explode(cut_runs("text")).alias("run")).select("key", "run.*")
-    place = F.xxhash64("key", "first")
+    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    runs, place = cut_lineage(runs.join(again, "anchor")), F.xxhash64("key", "first")
     counts = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("example"))
     kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     marked = counts.join(kinds, "anchor", "left").where("copies > 1 OR kinds > 1")
-    runs = cut_lineage(runs.join(marked, ["anchor", "whole"]).withColumn("example", F.col("example") == place))
+    runs = runs.join(marked, ["anchor", "whole"]).withColumn("example", F.col("example") == place)
     whole = runs.where("copies > 1").select("key", "first", (F.col("first") + F.col("starts") + LENGTH - 1).alias("past"))
 
     wanted = runs.where("kinds > 1 AND example").groupBy("key").agg(F.collect_list(F.struct("anchor", "kinds", "first", "starts")).alias("runs"))
-    pieces = docs.join(wanted, "key").select("key", F.col("text").cast("binary").alias("text"), F.explode("runs").alias("run"))
-    piece = F.substring("text", F.col("run.first").cast("int") + 1, (F.col("run.starts") + LENGTH - 1).cast("int"))
-    pieces = cut_lineage(pieces.select("key", "run.anchor", "run.kinds", "run.first", piece.alias("piece")))
+    pieces = docs.select("key", packed("text").alias("text")).join(wanted, "key")
+    pieces = cut_lineage(pieces.select("key", F.explode(cut_pieces("text", "runs")).alias("run")).select("key", "run.*"))
 
     groups = pieces.where(F.col("kinds") <= GROUP_RUNS).groupBy("anchor").agg(F.collect_list(F.struct("key", "first", "piece")).alias("runs"))
     shared = groups.select(F.explode(F.arrays_zip("runs", shared_in_group("runs.piece").alias("found"))).alias("run"))
@@ -166,21 +191,21 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     return whole.union(shared).union(counted)
 
 
-@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()))
+@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()))
 def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The text without the bytes that any stretch covers."""
-    kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+    """A packed text without the bytes that any stretch covers."""
+    kind = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
     for texts, found in batches:
         out = []
         for text, spans in zip(texts.to_pylist(), found.to_pylist()):
-            data, kept, past, n_spans = (text or "").encode(), [], 0, 0
+            data, kept, past, n_spans = zstandard.decompress(text), [], 0, 0
             for span in sorted(spans or (), key=lambda s: s["first"]):
                 if span["first"] > past or not n_spans:
                     kept.append(data[past : span["first"]])
                     n_spans += 1
                 past = max(past, span["past"])
             kept = b"".join([*kept, data[past:]])
-            out.append({"kept": kept, "n_removed": len(data) - len(kept), "n_spans": n_spans})
+            out.append({"kept": kept, "n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": n_spans})
         yield pa.array(out, kind)
 
 
@@ -193,5 +218,5 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     docs = in_small_batches(docs).select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     found = repeated_stretches(docs.select("key", "text")).groupBy("key").agg(F.collect_set(F.struct("first", "past")).alias("found"))
-    left = docs.join(found, "key", "left").withColumn("left", without("text", "found"))
-    return left.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "left.n_removed", "left.n_spans", "left.kept")
+    docs = docs.select("key", "doc_id", packed("text").alias("text")).join(found, "key", "left")
+    return docs.select("doc_id", without("text", "found").alias("left")).select("doc_id", "left.n_bytes", "left.n_removed", "left.n_spans", "left.kept")
