@@ -32,7 +32,7 @@ def compact_value(ch: Column, lo: Column, hi: Column) -> Column:
 
 def truncated_text(v: Column, digits: Column) -> Column:
     """``v`` truncated toward zero to ``digits`` decimals, in fixed point; ``_`` when NULL."""
-    scaled = v.cast("decimal(38,12)") * F.pow(F.lit(10), digits).cast("decimal(38,0)")
+    scaled = v.cast("decimal(30,12)") * F.pow(F.lit(10), digits).cast("decimal(7,0)")  # their product keeps all 12 decimals
     t = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
     raw = F.abs(t).cast("string")
     mag = F.lpad(raw, F.greatest(F.length(raw), digits + 1), "0")

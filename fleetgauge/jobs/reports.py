@@ -15,16 +15,16 @@ from fleetgauge.jobs.rates import snapshots
 from fleetgauge.operators import deltas
 from fleetgauge.operators.rollups import missing_buckets, rollup
 from fleetgauge.plans import charts as C
-from fleetgauge.plans.report import family_inputs
+from fleetgauge.plans.report import family_inputs, report_rows
 from fleetgauge.schema import MetricSchema
 
 AS_OF = "2026-03-08 00:00:00"
 
-# Axis layout per grain: tick unit, number of ticks, origin truncation and staleness limit in seconds.
+# Axis layout per grain: tick unit, origin truncation and staleness limit in seconds.
 AXES = {
-    "sample": ("1 HOUR", 24, "hour", 3600),
-    "hour": ("1 DAY", 10, "day", 7200),
-    "day": ("7 DAYS", 52, "week", 86400),
+    "sample": ("1 HOUR", "hour", 3600),
+    "hour": ("1 DAY", "day", 7200),
+    "day": ("7 DAYS", "week", 86400),
 }
 
 
@@ -47,11 +47,11 @@ def _label(grain: str, tick: Column) -> Column:
 
 def axis_labels(bounds: DataFrame, grain: str, as_of: Column) -> DataFrame:
     """Calendar-aligned ticks inside each series' time range, their percent positions and a title."""
-    unit, n, trunc, stale_after = AXES[grain]
+    unit, trunc, stale_after = AXES[grain]
     origin = F.date_trunc(trunc, F.col("ts_min"))
     ticks = bounds.select(
         "source_id", "ts_min", "ts_max",
-        F.posexplode(F.sequence(origin, origin + F.expr(f"INTERVAL {unit}") * n, F.expr(f"INTERVAL {unit}"))).alias("n", "tick_ts"),
+        F.posexplode(F.sequence(origin, F.col("ts_max"), F.expr(f"INTERVAL {unit}"))).alias("n", "tick_ts"),
     ).filter((F.col("tick_ts") >= F.col("ts_min")) & (F.col("tick_ts") <= F.col("ts_max")))
     span = F.col("ts_max").cast("long") - F.col("ts_min").cast("long")
     pos = F.round(F.try_divide((F.col("tick_ts").cast("long") - F.col("ts_min").cast("long")) * 100.0, span), 2)
@@ -187,12 +187,15 @@ def report_text() -> Column:
     return F.concat_ws("\n", *lines)
 
 
-def grain_report(snaps: DataFrame, grain: str = "hour") -> DataFrame:
-    """Rollup rows of ``grain`` with every derived indicator (derived after rolling up)."""
+def grain_report(snaps: DataFrame, grain: str = "hour", every_metric: bool = False) -> DataFrame:
+    """Rollup rows of ``grain`` with every derived indicator (derived after rolling up).
+
+    Only the metrics that indicators read are rolled up, or all stored ones with ``every_metric``.
+    """
     schema = MetricSchema.from_frame(snaps)
-    diffed, values = family_inputs(ALL_FAMILIES)
-    diffed = [m for m in dict.fromkeys(diffed + ["uptime", "questions"]) if m in schema.metrics]
-    values = [m for m in dict.fromkeys(values + ["uptime"]) if m in schema.metrics]
+    diffed, values = (schema.differenced, schema.metrics) if every_metric else family_inputs(ALL_FAMILIES)
+    diffed = [m for m in dict.fromkeys([*diffed] + ["uptime", "questions"]) if m in schema.metrics]
+    values = [m for m in dict.fromkeys([*values] + ["uptime"]) if m in schema.metrics]
     rates = deltas.sample_rates(snaps, schema, diffed, passthrough=values, keep_chunk=True)
     h = rollup(rates, grain, values, diffed)
     return h.select("*", *[col.alias(n) for n, col in M.derived_metrics().items()])
@@ -205,36 +208,40 @@ def hourly_report(snaps: DataFrame) -> DataFrame:
 REPORT_KEYS = ["source_id", "ts", "id", "ts_diff_seconds"]
 
 
-def _report_columns(df: DataFrame) -> list:
-    derived = list(M.derived_metrics())
+def _report_columns(df: DataFrame, metrics: list[str]) -> list[str]:
+    """Keys, derived indicators, stored values and rates, each name once: some indicators are rates too."""
     rates = sorted(c for c in df.columns if c.endswith("_psec"))
-    return [*REPORT_KEYS, *[c for c in ("end_ts",) if c in df.columns], *derived, *rates]
+    wanted = [*REPORT_KEYS, "end_ts", *M.derived_metrics(), *metrics, *rates]
+    return [c for c in dict.fromkeys(wanted) if c in df.columns]
+
+
+def report_table(snaps: DataFrame, grain: str) -> DataFrame:
+    """The report at any grain (``sample``, ``hour`` or ``day``) with all its columns."""
+    report = report_rows(snaps) if grain == "sample" else grain_report(snaps, grain, every_metric=True)
+    return report.select(*_report_columns(report, MetricSchema.from_frame(snaps).metrics))
 
 
 def hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly report table: every derived indicator and rate per server and hour."""
-    h = grain_report(snapshots(spark, data_dir), "hour")
-    return h.select(*_report_columns(h))
+    """The hourly report table: every derived indicator, stored value and rate per server and hour."""
+    return report_table(snapshots(spark, data_dir), "hour")
 
 
 def day_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report table: every derived indicator and rate per server and UTC day."""
-    d = grain_report(snapshots(spark, data_dir), "day")
-    return d.select(*_report_columns(d))
+    """The daily report table: every derived indicator, stored value and rate per server and UTC day."""
+    return report_table(snapshots(spark, data_dir), "day")
 
 
 def sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-sample report table: every derived indicator and rate per paired sample."""
-    from fleetgauge.plans.report import report_rows
-
-    r = report_rows(snapshots(spark, data_dir))
-    return r.select(*_report_columns(r))
+    """The per-sample report table: every derived indicator, stored value and rate per paired sample."""
+    return report_table(snapshots(spark, data_dir), "sample")
 
 
 def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A readable summary per hourly report row: period, uptime, metric sections, replica catch-up."""
-    h = hourly_report(snapshots(spark, data_dir))
-    return h.select("source_id", "ts", F.lit("hour").alias("grain"), report_text().alias("report"))
+    """A readable summary per sample, hour and day of a server: period, uptime, metric sections, replica catch-up."""
+    snaps = snapshots(spark, data_dir)
+    reports = {"sample": report_rows(snaps), "hour": grain_report(snaps, "hour"), "day": grain_report(snaps, "day")}
+    texts = [r.select("source_id", "ts", F.lit(grain).alias("grain"), report_text().alias("report")) for grain, r in reports.items()]
+    return texts[0].union(texts[1]).union(texts[2])
 
 
 # --- publish_reports ----------------------------------------------------------------

@@ -281,10 +281,9 @@ SERIES_BOUNDS_SQL = (
 def recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 24 hours (from each server's own latest sample, floored to 10 minutes) of paired samples."""
     snaps = snapshots(spark, data_dir).select("source_id", "id", "ts", "questions")
-    recent = series.since_cutoff(snaps, series.sample_cutoff)
-    r = paired_rates(recent.drop("_cutoff"), ["questions"], keep_chunk=False)
-    cut = series.latest_per_source(snaps).select("source_id", series.sample_cutoff(F.col("ts_latest")).alias("_cutoff"))
-    return r.join(cut, "source_id").filter(F.col("ts") >= F.col("_cutoff")).select("source_id", "ts", "id", "questions_psec")
+    days = series.recent_days(snaps, series.sample_cutoff)
+    r = paired_rates(series.since_cutoff(snaps, days), ["questions"], keep_chunk=False)
+    return series.from_cutoff(r, days).select("source_id", "ts", "id", "questions_psec")
 
 
 RECENT_SAMPLES_SQL = (
@@ -299,11 +298,9 @@ RECENT_SAMPLES_SQL = (
 def recent_hourly(snaps: DataFrame) -> DataFrame:
     """Hourly rollup rows with ts >= latest - 10 days, computed from the recent samples only."""
     s = snaps.select("source_id", "id", "ts", "questions")
-    recent = series.since_cutoff(s, lambda latest: F.date_trunc("hour", latest - F.expr("INTERVAL 10 DAYS")))
-    cut = s.groupBy("source_id").agg((F.max("ts") - F.expr("INTERVAL 10 DAYS")).alias("_lim"))
-    r = paired_rates(recent.drop("_cutoff"), ["questions"], ["questions"])
-    h = rollup(r, "hour", ["questions"], ["questions"])
-    return h.join(cut, "source_id").filter(F.col("ts") >= F.col("_lim")).drop("_lim")
+    days = series.recent_days(s, series.hour_cutoff)
+    r = paired_rates(series.since_cutoff(s, days), ["questions"], ["questions"])
+    return series.from_cutoff(rollup(r, "hour", ["questions"], ["questions"]), days)
 
 
 def gap_filled_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.joins import bounded_broadcast
 from fleetgauge.functions.rules import with_predicates
 from fleetgauge.operators.pairing import running_last, with_previous
 
@@ -80,9 +79,9 @@ def evaluate_rules(report: DataFrame, rules: Sequence[Row], sources: DataFrame,
 
 
 def prepared_hosts(sources: DataFrame, rules: Sequence[Row]) -> tuple[DataFrame, list[int]]:
-    """Host flags per source, marked for broadcast when the fleet table is within the size bound."""
+    """Host flags per source."""
     hosts, host_ids = host_flags(sources, rules)
-    return (bounded_broadcast(hosts) if host_ids else hosts), host_ids
+    return hosts, host_ids
 
 
 def firings(flagged: DataFrame, ids: Sequence[int]) -> DataFrame:
@@ -258,7 +257,7 @@ def unreachable(sources: DataFrame, snapshots: DataFrame, as_of: Column) -> Data
     exp = sources.filter(F.col("enabled") & F.col("retired_at").isNull()).select(
         "source_id", F.greatest(F.lit(3600), F.col("sample_interval_seconds") * 3).alias("_window")
     )
-    s = snapshots.select("source_id", "ts").join(bounded_broadcast(exp), "source_id")
+    s = snapshots.select("source_id", "ts").join(exp, "source_id")
     lo = as_of - F.make_dt_interval(secs=F.col("_window"))
     agg = s.groupBy("source_id").agg(
         F.max("ts").alias("last_ts"),

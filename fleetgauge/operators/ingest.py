@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.joins import bounded_broadcast
 from fleetgauge.schema import ATTRIBUTES
 
 # Status names never tracked: prefixes and exact names.
@@ -38,7 +37,12 @@ INTEGER = r"^-?[0-9]+$"
 
 
 def clean_name(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(trimmed(c))
+
+
+def trimmed(c: Column) -> Column:
+    """``c`` without white space at either end."""
+    return F.btrim(c, F.lit(" \t\n\v\f\r"))
 
 
 def is_ignored(name: Column) -> Column:
@@ -58,14 +62,18 @@ def cleaned_rows(raw: DataFrame, scopes: Sequence[str] = ("status",)) -> DataFra
     """Rows of ``scopes`` with trimmed lower-case names and values; untracked names dropped; one winner per key."""
     r = raw.filter(F.col("scope").isin(*scopes)).select(
         "source_id", "ts", "scope", clean_name(F.col("name")).alias("name"),
-        F.lower(F.trim(F.col("value"))).alias("value"), "received_at",
+        F.lower(trimmed(F.col("value"))).alias("value"), "received_at",
     ).filter(~is_ignored(F.col("name")))
     return first_received(r, ["source_id", "ts", "name"], "value")
 
 
 def normalize_value(name: Column, value: Column) -> Column:
-    """A cleaned text value as an exact integer (decimal(20,0)); NULL when it does not map."""
-    number = F.round(value.try_cast("decimal(38,6)"), 0).try_cast("decimal(20,0)")
+    """A cleaned text value as an exact integer (decimal(20,0)); NULL when it does not map.
+
+    Fractions are rounded half away from zero once: the first decimal decides.
+    """
+    tenths = F.regexp_replace(value, r"^([+-]?[0-9]*\.[0-9])[0-9]+$", "$1").try_cast("decimal(38,1)")
+    number = F.round(tenths, 0).try_cast("decimal(20,0)")
     ci = F.lit(None).cast("decimal(20,0)")
     for word, n in CONCURRENT_INSERT.items():
         ci = F.when(value == word, F.lit(n).cast("decimal(20,0)")).otherwise(ci)
@@ -229,7 +237,7 @@ def mount_usage(mounts: DataFrame, sources: DataFrame) -> DataFrame:
         _strip_slash(F.col("datadir")).alias("p_datadir"),
         _strip_slash(F.col("tmpdir")).alias("p_tmpdir"),
     )
-    j = m.join(bounded_broadcast(paths), "source_id")
+    j = m.join(paths, "source_id")
     mp = _strip_slash(F.col("mountpoint"))
     used = F.col("blocks") - F.col("bfree")
     pct = F.ceil(F.try_divide((used.try_cast("decimal(20,0)") * 100).try_cast("decimal(22,0)"),

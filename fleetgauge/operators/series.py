@@ -3,9 +3,9 @@
 Recent windows are anchored on each source's own latest sample, not on
 the clock, so a source that stopped reporting still shows its last day.
 ``since_cutoff`` restricts the raw samples *before* pairing: it keeps the
-rows at or after each source's cutoff plus the one sample just before it
-(the predecessor the first recent sample needs), so a 24-hour report over
-a year of history pairs one day of rows, not the whole year.
+days with rows at or after each source's cutoff and the day of the sample just
+before it (the predecessor the first recent sample needs), so a 24-hour report
+over a year of history pairs two days of rows, not the whole year.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.session import materialize
+
 GRAIN_SECONDS = {"10min": 600, "hour": 3600, "day": 86400}
 GRAIN_INTERVAL = {"10min": "INTERVAL 10 MINUTES", "hour": "INTERVAL 1 HOUR", "day": "INTERVAL 1 DAY"}
 
@@ -28,25 +30,34 @@ def latest_per_source(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("source_id").agg(F.max("ts").alias("ts_latest"))
 
 
-def since_cutoff(snapshots: DataFrame, cutoff_of: Callable[[Column], Column]) -> DataFrame:
-    """Rows of each source at or after ``cutoff_of(ts_latest)``, plus the last row before it.
+def recent_days(snapshots: DataFrame, cutoff_of: Callable[[Column], Column]) -> DataFrame:
+    """``source_id, _day, _cutoff``: the UTC days that hold each source's rows from its cutoff on, and the row before.
 
-    Returns the rows with an extra ``_cutoff`` column for a later filter on
-    paired output.  Both per-source aggregates are partially aggregated, so
-    a busy source costs one row per task before the shuffle.
+    Built from one row per source and day, so no sample is shuffled by its
+    source alone; the result is materialized since several steps read it.
     """
-    cut = latest_per_source(snapshots).select("source_id", cutoff_of(F.col("ts_latest")).alias("_cutoff"))
-    with_cut = snapshots.join(cut, "source_id")
-    anchor = (
-        with_cut.filter(F.col("ts") < F.col("_cutoff"))
-        .groupBy("source_id")
-        .agg(F.max("ts").alias("_anchor"))
-    )
-    return (
-        with_cut.join(anchor, "source_id", "left")
-        .filter(F.col("ts") >= F.coalesce(F.col("_anchor"), F.col("_cutoff")))
-        .drop("_anchor")
-    )
+    days = snapshots.groupBy("source_id", F.to_date("ts").alias("_day")).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    latest = days.groupBy("source_id").agg(F.max("_last").alias("ts_latest"))
+    days = days.join(latest.select("source_id", cutoff_of(F.col("ts_latest")).alias("_cutoff")), "source_id")
+    before = days.where("_first < _cutoff").groupBy("source_id").agg(F.max("_day").alias("_before"))
+    wanted = days.join(before, "source_id", "left").where(F.col("_day") >= F.coalesce("_before", F.to_date("_cutoff")))
+    return materialize(wanted.select("source_id", "_day", "_cutoff"))
+
+
+def since_cutoff(snapshots: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows on ``days`` (see ``recent_days``): each source's rows from its cutoff on and at least the one before it.
+
+    The oldest day becomes a plain filter on ``ts``, which reaches the scan.
+    """
+    oldest = days.agg(F.min("_day").cast("string")).first()[0]
+    recent = snapshots.where(F.col("ts") >= F.lit(oldest).cast("timestamp")).withColumn("_day", F.to_date("ts"))
+    return recent.join(days.select("source_id", "_day"), ["source_id", "_day"], "left_semi").drop("_day")
+
+
+def from_cutoff(report: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of a paired report at or after each source's cutoff."""
+    dated = report.withColumn("_day", F.to_date("ts")).join(days, ["source_id", "_day"])
+    return dated.where(F.col("ts") >= F.col("_cutoff")).select(report.columns)
 
 
 def sample_cutoff(latest: Column) -> Column:

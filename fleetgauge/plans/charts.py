@@ -42,10 +42,8 @@ def recent_ten_minute(snapshots: DataFrame, metrics: Sequence[str]) -> DataFrame
     Only the recent rows (and each source's predecessor sample) are paired.
     Metrics unknown to the report are present as NULL.
     """
-    recent = S.since_cutoff(snapshots, S.sample_cutoff).drop("_cutoff")
-    report = report_for_names(recent, metrics)
-    cut = S.latest_per_source(snapshots).select("source_id", S.sample_cutoff(F.col("ts_latest")).alias("_cutoff"))
-    report = report.join(cut, "source_id").filter(F.col("ts") >= F.col("_cutoff"))
+    days = S.recent_days(snapshots, S.sample_cutoff)
+    report = S.from_cutoff(report_for_names(S.since_cutoff(snapshots, days), metrics), days)
     missing = [m for m in metrics if m not in report.columns]
     report = report.select("*", *[F.lit(None).cast("double").alias(m) for m in missing])
     return downsample(report, metrics)

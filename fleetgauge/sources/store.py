@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PARTITION_EXPR = {
@@ -32,22 +32,25 @@ def with_partition(df: DataFrame, by: str, ts: str = "ts") -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, by: str = "day", mode: str = "overwrite", ts: str = "ts") -> None:
     """Write ``df`` as Parquet partitioned by the UTC day or month of ``ts``.
 
-    Rows are clustered by the partition value first so each task writes
-    few files per partition.
+    Rows are dealt out by ranges of time, so each task writes few files, and
+    a day or month of the whole fleet spreads over many tasks.
     """
     out = with_partition(df, by, ts)
-    out.repartition(by).write.mode(mode).partitionBy(by).parquet(path)
+    out.repartitionByRange(by, ts).write.mode(mode).partitionBy(by).parquet(path)
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], by: str | None = None) -> int:
     """Append rows of ``df`` whose ``key`` is not yet stored; returns rows appended.
 
     ``df`` is deduplicated on ``key`` first, so a batch that repeats itself
-    or a replay of an earlier batch adds nothing.  With ``by`` (a day or
+    or a replay of an earlier batch adds nothing.  Of rows with one key the
+    least by ``id`` (by all columns where there is no ``id``) is kept.  With ``by`` (a day or
     month partition of ``ts``) and ``ts`` in the key, only the stored
     partitions the new rows fall into are read for the anti-join.
     """
-    new = df.dropDuplicates(list(key))
+    order = ["id"] if "id" in df.columns and "id" not in key else [c for c in df.columns if c not in key]
+    first = Window.partitionBy(*key).orderBy(*order or key)
+    new = df.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
     if by:
         new = new.withColumn(by, PARTITION_EXPR[by](F.col("ts")))
     if _exists(spark, path):

@@ -96,3 +96,21 @@ def test_rollup_and_store_tables_round_trip(spark, sf001):
     # Deduplicating the written store again changes nothing.
     again = store.groupBy("source_id", "ts").count().filter("count > 1").count()
     assert again == 0
+
+
+def test_append_keeps_the_first_stored_of_equal_keys(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="first-"), "store")
+    rows = [(f"s{k}", 10 * k + i, datetime(2026, 1, 1), 100 * i) for k in range(50) for i in (3, 1, 2)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    assert append_new(spark, df, path, ["source_id", "ts"], by="day") == 50
+    assert append_new(spark, df, path, ["source_id", "ts"], by="day") == 0
+    assert all(i % 10 == 1 for (i,) in _rows(spark.read.parquet(path), ["id"]))
+
+
+def test_a_day_is_written_by_many_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="spread-"), "store")
+    df = spark.range(20_000).selectExpr("'a' source_id", "id", "timestamp_seconds(1767225600 + id) ts", "id questions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_partitioned(df, path, "day")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len([f for f in os.listdir(os.path.join(path, "day=2026-01-01")) if f.endswith(".parquet")]) > 1
