@@ -86,8 +86,8 @@ class Automaton:
         self.label_size = np.array([*map(len, labels)])
         self.label_start = self.label_size.cumsum() - self.label_size
         self.arcs = Remembered(lambda pair: self.arc(*pair), 200_000)
-        self.words = Remembered(lambda word: np.array(self.encode_word(word.encode()), "<u4").tobytes(), 150_000)
-        self.chunks = Remembered(lambda chunk: self.encode_chunk(" " + chunk), 250_000)
+        self.words = Remembered(lambda word: np.array(self.encode_word(word.encode()), "<u4").tobytes(), 100_000)
+        self.chunks = Remembered(lambda chunk: self.encode_chunk(" " + chunk), 400_000)
         self.pre_tokens = regex.compile(PRE_TOKENS)
         self.splitter = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.batches import in_small_batches
 from fleetgauge.llm.bpe import Automaton, Tokenizer
 
-SEGMENT_CHARS = 200
+SEGMENT_CHARS = 400
 SEGMENT = re.compile(r"(?s).{%d,}?\S(?= \S)|.+" % SEGMENT_CHARS)
 
 
