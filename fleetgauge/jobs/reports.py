@@ -239,8 +239,10 @@ def sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable summary per sample, hour and day of a server: period, uptime, metric sections, replica catch-up."""
     snaps = snapshots(spark, data_dir)
-    reports = {"sample": report_rows(snaps).withColumn("end_ts", F.col("ts")), "hour": grain_report(snaps, "hour"), "day": grain_report(snaps, "day")}
-    texts = [r.select("source_id", "ts", F.lit(grain).alias("grain"), report_text().alias("report")) for grain, r in reports.items()]
+    samples = report_rows(snaps).withColumn("end_ts", F.col("ts"))
+    samples = samples.withColumn("ts", F.timestamp_seconds(F.col("end_ts").cast("long") - F.col("ts_diff_seconds")))
+    reports = {"sample": samples, "hour": grain_report(snaps, "hour"), "day": grain_report(snaps, "day")}
+    texts = [r.select("source_id", F.col("end_ts" if grain == "sample" else "ts").alias("ts"), F.lit(grain).alias("grain"), report_text().alias("report")) for grain, r in reports.items()]
     return texts[0].union(texts[1]).union(texts[2])
 
 
