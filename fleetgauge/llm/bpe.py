@@ -58,33 +58,50 @@ class Remembered(dict):
         return value
 
 
-PREPARED = {"arcs", "words", "chunks", "pre_tokens", "splitter", "label_bytes", "label_size", "label_start"}
+class Labels:
+    """The bytes of each token, side by side: all that decoding needs."""
+
+    def __init__(self, label: dict[int, bytes]):
+        labels = [label.get(i, b"") for i in range(max(label) + 1)]
+        self.joined = np.frombuffer(b"".join(labels), np.uint8)
+        self.size = np.array([*map(len, labels)])
+        self.start = self.size.cumsum() - self.size
+
+    def decode(self, ids: bytes | None) -> str:
+        """The labels of all arcs, joined; bytes that are no valid UTF-8 become replacement characters."""
+        if not ids:
+            return ""
+        tokens = np.frombuffer(ids, "<u4")
+        size = self.size[tokens]
+        ends = size.cumsum()
+        at = np.arange(ends[-1]) + np.repeat(self.start[tokens] - ends + size, size)
+        return self.joined[at].tobytes().decode("utf-8", "replace")
+
+
+PREPARED = {"arcs", "words", "chunks", "pre_tokens", "splitter"}
 
 
 class Automaton:
-    """Compiled merges of one vocabulary; ``encode`` and ``decode`` work on one text."""
+    """Compiled merges of one vocabulary; ``encode`` works on one text."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         byte_of, vocab = byte_alphabet(), spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.ids = {bytes(map(byte_of.__getitem__, s)): i for s, i in vocab.items() if s not in self.special}
-        self.label = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
+        ids = {bytes(map(byte_of.__getitem__, s)): i for s, i in vocab.items() if s not in self.special}
+        label = {i: b for b, i in ids.items()} | {i: s.encode() for s, i in self.special.items()}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.rank = dict.fromkeys(self.label, -1)
+        self.rank = dict.fromkeys(label, -1)
         self.merged: dict[tuple[int, int], int] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             u, v = pair.split(" ") if isinstance(pair, str) else pair
             w, u, v = vocab[u + v], vocab[u], vocab[v]
             self.parts[w], self.rank[w], self.merged[u, v] = (u, v), rank, rank
-        self.starts = {b[:n]: -1 for b in self.ids for n in range(1, len(b))} | self.ids
+        self.starts = {b[:n]: -1 for b in ids for n in range(1, len(b))} | ids
+        self.labels = Labels(label)
         self._prepare()
 
     def _prepare(self) -> None:
-        labels = [self.label.get(i, b"") for i in range(max(self.label) + 1)]
-        self.label_bytes = np.frombuffer(b"".join(labels), np.uint8)
-        self.label_size = np.array([*map(len, labels)])
-        self.label_start = self.label_size.cumsum() - self.label_size
         self.arcs = Remembered(lambda pair: self.arc(*pair), 200_000)
         self.words = Remembered(lambda word: np.array(self.encode_word(word.encode()), "<u4").tobytes(), 100_000)
         self.chunks = Remembered(lambda chunk: self.encode_chunk(" " + chunk), 400_000)
@@ -149,16 +166,6 @@ class Automaton:
         first, *rest = SPACE_BEFORE_VISIBLE.split(text) if SPACE_RUN.search(text) else text.split(" ")
         return self.encode_chunk(first) + b"".join(map(self.chunks.__getitem__, rest))
 
-    def decode(self, ids: bytes | None) -> str:
-        """The labels of all arcs, joined; bytes that are no valid UTF-8 become replacement characters."""
-        if not ids:
-            return ""
-        tokens = np.frombuffer(ids, "<u4")
-        size = self.label_size[tokens]
-        ends = size.cumsum()
-        at = np.arange(ends[-1]) + np.repeat(self.label_start[tokens] - ends + size, size)
-        return self.label_bytes[at].tobytes().decode("utf-8", "replace")
-
 
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
 SPACE_BEFORE_VISIBLE = re.compile(r" (?=\S)")
@@ -173,7 +180,9 @@ class Tokenizer:
 
     def __init__(self, spark, path: str):
         with open(path, encoding="utf-8") as f:
-            self.automaton = spark.sparkContext.broadcast(Automaton(f.read()))
+            automaton = Automaton(f.read())
+        self.labels = spark.sparkContext.broadcast(automaton.labels)
+        self.automaton = spark.sparkContext.broadcast(automaton)
 
     def encode(self, text: Column | str) -> Column:
         """Token ids as binary: little-endian unsigned 32-bit integers, four bytes a token."""
@@ -187,12 +196,12 @@ class Tokenizer:
         return encoded(text)
 
     def decode(self, ids: Column | str) -> Column:
-        automaton = self.automaton
+        labels = self.labels
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                yield pa.array([automaton.value.decode(t.as_py()) for t in batch], pa.string())
+                yield pa.array([labels.value.decode(t.as_py()) for t in batch], pa.string())
 
         return decoded(ids)
 
