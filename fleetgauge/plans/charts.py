@@ -69,9 +69,9 @@ def chart_scale(bounds: DataFrame, rows: DataFrame) -> DataFrame:
     return g.select("source_id", "alias", lo.alias("lo"), hi.alias("hi"))
 
 
-def grid_long(ten: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Gap-filled ten-minute grid per source, long: ``source_id, k, ts, metric, value``."""
-    g = S.fill_gaps(ten, "10min", list(metrics))
+def grid_long(series: DataFrame, metrics: Sequence[str], grain: str = "10min") -> DataFrame:
+    """Gap-filled grid of ``grain`` per source, long: ``source_id, k, ts, metric, value``."""
+    g = S.fill_gaps(series, grain, list(metrics))
     cast = g.select("source_id", F.col("timeseries_key").alias("k"), F.col("timeseries_ts").alias("ts"),
                     *[F.col(m).cast("double").alias(m) for m in metrics])
     return cast.unpivot(["source_id", "k", "ts"], list(metrics), "metric", "value")

@@ -63,8 +63,8 @@ def rollup_report(rates: DataFrame, grain: str, diffed: Sequence[str], values: S
     return r.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def report_for_names(snapshots: DataFrame, names, keep_chunk: bool = False) -> DataFrame:
-    """The per-sample report restricted to what ``names`` reference.
+def report_for_names(snapshots: DataFrame, names, keep_chunk: bool = False, grain: str | None = None) -> DataFrame:
+    """The per-sample report, or the rollup report of ``grain``, restricted to what ``names`` reference.
 
     ``names`` are identifiers found in user predicates.  Stored metrics,
     ``<m>_diff`` / ``<m>_psec`` columns and derived indicators pull in
@@ -90,8 +90,10 @@ def report_for_names(snapshots: DataFrame, names, keep_chunk: bool = False) -> D
     fd, fv = family_inputs(families)
     diffed = _available(schema, list(dict.fromkeys(diffed + fd)))
     values = _available(schema, list(dict.fromkeys(values + fv)))
-    r = deltas.sample_rates(snapshots, schema, diffed, passthrough=values, keep_chunk=keep_chunk)
+    r = deltas.sample_rates(snapshots, schema, diffed, passthrough=values, keep_chunk=keep_chunk or grain is not None)
+    if grain:
+        r = rollup(r, grain, list(dict.fromkeys([*diffed, *values])), diffed)
     cols = {}
     for f in families:
         cols.update(getattr(M, f)())
-    return r.select("*", *[c.alias(n) for n, c in cols.items()])
+    return r.select("*", *[c.alias(n) for n, c in cols.items() if n not in r.columns])
