@@ -7,8 +7,9 @@ by its length, by how its characters follow each other compared with the
 corpus's own prose, by how much of it consists of common words, by the path of
 its text and by the words next to it.
 
-It learns from labelled findings.  Where a caller has none, ``known_findings``
-labels those candidates of a bounded sample whose nature their form gives away.
+It learns from labelled findings.  Where a caller has none, the candidates of
+all texts whose nature their form gives away are labelled, and a bounded sample
+of each label is learned from, so that rare secrets count in a table of any size.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ HARMLESS_FORMS = re.compile(r"[0-9-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12
 TEST_PATHS = re.compile(r"(?i)test|example|sample|fixture|doc")
 CONTEXT_CHARS = 24
 SAMPLE_TEXTS = 20_000
+ROWS_PER_LABEL = 10_000
 MARK = "[secret]"
 
 
@@ -98,53 +100,79 @@ def form_label(text: str, start: int, end: int) -> int | None:
     return 1 if SECRET_NAMES.search(before) and before.rstrip(" \"'")[-1:] in ("=", ":") else None
 
 
-def known_findings(sample: list[tuple[str, str]]) -> list[tuple[str, int, int, str, int]]:
-    """Labelled findings (text, start, end, path, label) among sampled texts (text, path)."""
-    return [
-        (text, start, end, path, label)
-        for text, path in sample for start, end in spans(text)
-        if (label := form_label(text, start, end)) is not None
-    ]
+def labelled_rows(docs: DataFrame, prose: Prose, per_label: int = ROWS_PER_LABEL) -> DataFrame:
+    """``features`` and ``label`` of at most ``per_label`` candidates of each label, out of all texts.
+
+    The features' hash deals the candidates to ``per_label`` slots, and each slot
+    keeps the least hash: the choice depends neither on the order of the rows nor
+    on how often a text is copied.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(prose)
+    schema = pa.schema([("features", pa.list_(pa.float64())), ("label", pa.int32())])
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                {"features": [*map(float, shared.value.features(text, start, end, path))], "label": label}
+                for text, path in zip(*(c.to_pylist() for c in batch.columns)) if text
+                for start, end in spans(text) if (label := form_label(text, start, end)) is not None
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    texts = in_small_batches(docs).select("text", F.coalesce(path_of(docs), F.lit("")).alias("path"))
+    rows = texts.mapInArrow(labelled, "features array<double>, label int").withColumn("hash", F.xxhash64("features"))
+    return rows.groupBy("label", F.pmod("hash", F.lit(per_label))).agg(F.min_by("features", "hash").alias("features"))
 
 
 class Detector:
-    """A trained forest with the prose it compares candidates with."""
+    """A trained forest with the prose it compares candidates with.
 
-    def __init__(self, sample: list[tuple[str, str]], findings: list[tuple[str, int, int, str, int]] | None = None):
-        self.prose = Prose([text for text, _ in sample])
-        findings = known_findings(sample) if findings is None else findings
-        rows = [self.prose.features(text, start, end, path) for text, start, end, path, _ in findings]
-        self.forest = Forest(np.array(rows, float), np.array([label for *_, label in findings]))
+    Strings in the form of a well-known key are secrets whatever the forest
+    says.  Where all training rows have the same label, the forest has nothing
+    to tell apart, and the form and name of a candidate decide.
+    """
+
+    def __init__(self, prose: Prose, rows: list[list[float]], labels: list[int]):
+        self.prose = prose
+        self.forest = Forest(np.array(rows, float), np.array(labels)) if len({*labels}) > 1 else None
+
+    def score(self, text: str, start: int, end: int, path: str) -> float:
+        if SECRET_FORMS.fullmatch(text, start, end):
+            return 1.0
+        if self.forest is None:
+            return float(form_label(text, start, end) == 1)
+        return self.forest.score(self.prose.features(text, start, end, path))
 
     def secrets(self, text: str | None, path: str | None) -> list[dict]:
-        found = []
-        for start, end in spans(text or ""):
-            score = self.forest.score(self.prose.features(text, start, end, path or ""))
-            if score >= 0.5:
-                found.append({"start": start, "end": end, "score": score})
-        return found
+        scored = [{"start": s, "end": e, "score": self.score(text, s, e, path or "")} for s, e in spans(text or "")]
+        return [s for s in scored if s["score"] >= 0.5]
 
 
 def train_detector(docs: DataFrame, findings=None, sample_texts: int = SAMPLE_TEXTS) -> Detector:
-    """A detector trained on about ``sample_texts`` texts, or on labelled ``findings`` (text, start, end, path, label).
+    """A detector trained on the candidates of all texts, or on labelled ``findings`` (text, start, end, path, label).
 
-    Only texts with a candidate, at most 100 characters around each, and the
-    first 1,000 characters of every tenth sampled text reach the driver.
+    Its prose comes from about ``sample_texts`` texts: at most 100 characters
+    around each candidate and the first 1,000 characters of every tenth text.
     """
     share = min(1.0, sample_texts / max(1, docs.count()))
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for i, (text, path) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+            for i, text in enumerate(batch.column(0).to_pylist()):
                 text = text or ""
-                out += [(text[max(0, s - 50) : e + 50], path or "") for s, e in spans(text)]
+                out += [text[max(0, s - 50) : e + 50] for s, e in spans(text)]
                 if i % 10 == 0:
-                    out.append((text[:1000], path or ""))
-            yield pa.RecordBatch.from_pydict({"text": [t for t, _ in out], "path": [p for _, p in out]})
-
-    sample = docs.select("text", path_of(docs)).sample(fraction=share, seed=7)
-    return Detector([tuple(r) for r in sample.mapInArrow(excerpts, "text string, path string").collect()], findings)
+                    out.append(text[:1000])
+            yield pa.RecordBatch.from_pydict({"text": out}, pa.schema([("text", pa.string())]))
+
+    sample = in_small_batches(docs).select("text").sample(fraction=share, seed=7)
+    prose = Prose([text for text, in sample.mapInArrow(excerpts, "text string").collect()])
+    if findings is None:
+        known = sorted((r.features, r.label) for r in labelled_rows(docs, prose).collect())
+    else:
+        known = [(prose.features(text, start, end, path), label) for text, start, end, path, label in findings]
+    return Detector(prose, [features for features, _ in known], [label for _, label in known])
 
 
 def path_of(docs: DataFrame) -> Column:

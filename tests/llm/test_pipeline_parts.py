@@ -150,6 +150,24 @@ def test_secrets_held_out_accuracy_and_redaction(spark):
         assert clean.text == expected
 
 
+def test_rare_secrets_in_a_large_table(spark):
+    # Made-up credentials: one key and one password among 60,000 texts with harmless numbers.
+    rare = {31_007: "AKIA" + "Q7RZ2MXK" * 2, 47_011: "password=9f3b7c21e8d04a65b1"}
+    text = F.concat(F.lit("river card 4000"), F.lpad(F.col("id").cast("string"), 12, "0"), F.lit(" "))
+    for doc, value in rare.items():
+        text = F.when(F.col("id") == doc, F.lit(f"quiet harbour {value} morning")).otherwise(text)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert {r.doc_id for r in secret_scan.find_secrets(docs).where("size(secrets) > 0").collect()} == {*rare}
+
+
+def test_candidates_without_any_known_form(spark):
+    # Made-up strings of which neither form nor name tells what they are.
+    texts = [f"see x{i}b7-{i}kq9-lantern{i}w for more" for i in range(10, 40)]
+    found = secret_scan.find_secrets(table(spark, texts))
+    assert found.where("size(secrets) > 0").count() == 0
+    assert found.count() == len(texts)
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
