@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 from fleetgauge.llm import bpe, license_scan, personal_data, quality_classifier, token_counts
 from pyspark.sql import functions as F
@@ -57,6 +58,21 @@ def test_licenses_in_other_spellings(spark):
     assert {(r.doc_id, r.line, r.license) for r in rows} == {(0, 0, "MIT"), (1, 2, "Apache-2.0"), (4, 0, "MIT")}
 
 
+def test_full_licenses_and_wrapped_headers(spark):
+    full = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"]
+    texts = [(license_scan.TEXTS / f"{name}.txt").read_text() for name in full]
+    texts[0] = texts[0].replace("[yyyy] [name of copyright owner]", "2021 A. Person")
+    texts[6] = "BSD 3-Clause License\n\nCopyright (c) 2021, A. Person\nAll rights reserved.\n\n" + texts[6]
+    apache = (license_scan.TEXTS / "Apache-2.0 header.txt").read_text()
+    gpl = (license_scan.TEXTS / "GPL-3.0-or-later header.txt").read_text()
+    comment = lambda text, width: "".join(f" * {line}\n" for p in text.split("\n\n") for line in [*textwrap.wrap(p, width), ""])
+    texts += [f"/*\n * Copyright 2021 A. Person\n *\n{comment(t, w)} */\nint x;\n\ncode" for t in (apache, gpl) for w in (50, 72, 110)]
+    rows = license_scan.find_licenses(table(spark, texts)).collect()
+    headers = [(8 + i, 4, "Apache-2.0" if i < 3 else "GPL-3.0-or-later") for i in range(6)]
+    whole = [(i, 0, name) for i, name in enumerate(full)]
+    assert sorted((r.doc_id, r.line, r.license) for r in rows if r.line == 0 or r.doc_id >= len(full)) == whole + headers
+
+
 def test_counts_after_edits_equal_a_new_count(spark):
     draw = random.Random(8)
     bits = [*"ab \n\t's漢7!"] + [" river", "  ", "<|endoftext|>", " " + words(30, 5)]
