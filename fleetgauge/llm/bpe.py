@@ -10,9 +10,10 @@ copies whole rows of arcs, so the arcs are kept factored: each token stores
 its two parts and its rank, and ``Automaton.arc`` replays the few gadgets that
 concern one pair.  Looked-up arcs are kept in a table.
 
-Every prefix of a word has one accepted path, so a word is encoded in one
-forward pass that stores one state per byte.  Decoding emits the label of each
-arc, the token's bytes.
+A word has one accepted path.  ``Automaton.encode_word`` searches for it: it
+takes the longest token that an arc leads to and, where no path leads on, goes
+back and tries a shorter one.  Decoding emits the label of each arc, the
+token's bytes.
 
 A null text has no tokens (an empty id list) and decodes to the empty text.
 """
