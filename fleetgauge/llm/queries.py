@@ -6,14 +6,15 @@ the texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import (
-    bpe, decontamination, license_scan, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_text,
-    secret_scan,
+    bpe, decontamination, license_scan, merkle, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_text,
+    secret_scan, vector_codes,
 )
 from fleetgauge.sources.tables import read_table
 
@@ -96,3 +97,26 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which every seventh or so has a wrong length."""
+    wrong = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    length = F.when(wrong, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    seen = merkle.leaf_digest([length if f == "n_chars" else f for f in merkle.FIELDS])
+    found = merkle.build_manifest(read_table(spark, data_dir, "documents"), extra={"seen": seen})
+    found = found.withColumn("folded_root", merkle.folded_root("seen", "proof"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", merkle.siblings_digest("proof").alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector, its error, the error of all vectors with the same label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
