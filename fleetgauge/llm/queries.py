@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import (
     bpe, decontamination, license_scan, merkle, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_text,
-    secret_scan, vector_codes,
+    secret_scan, set_similarity, vector_codes,
 )
 from fleetgauge.sources.tables import read_table
 
@@ -120,3 +120,9 @@ def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     code = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of shingles of every document and the least id in its group of similar ones, which is kept."""
+    found = set_similarity.similar_groups(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
