@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import pct
-from fleetgauge.jobs.rates import snapshots
+from fleetgauge.jobs.rates import RETENTION_DAYS, snapshots
 from fleetgauge.jobs.sqlparts import bucket, counter, paired_cte, rnd, rnd_int, signed
 from fleetgauge.operators import deltas, series
-from fleetgauge.operators.rollups import bucket_of, missing_buckets, rollup, series_bounds as bounds_of
+from fleetgauge.operators.rollups import bucket_of, missing_buckets, rebuild, rollup, series_bounds as bounds_of
 from fleetgauge.operators.rollups import weekly_profile as profile_of
 from fleetgauge.operators.rollups import downsample
 from fleetgauge.schema import MetricSchema
+from fleetgauge.session import materialize
+from fleetgauge.sources.store import exists, replace_buckets, write_partitioned
 
 AS_OF = "2026-03-08 00:00:00"
 
@@ -194,6 +196,77 @@ REFRESH_HOURLY_ROLLUP_SQL = (
 )
 
 
+# --- rebuild_rollups ----------------------------------------------------------
+
+STORED_ROLLUP = [
+    "source_id", "ts", "id", "end_ts", "ts_diff_seconds", "questions", "questions_diff", "questions_psec",
+    "threads_connected", "threads_connected_diff", "max_connections",
+]
+ROLLUP_PARTITION = {"hour": "day", "day": "month"}
+
+
+def rollup_table(snaps: DataFrame, grain: str) -> DataFrame:
+    """The stored form of the hour or day rollup."""
+    return rollup(paired_rates(snaps, ROLLUP_DIFFED, ROLLUP_VALUES), grain, ROLLUP_VALUES, ROLLUP_DIFFED).select(*STORED_ROLLUP)
+
+
+def oldest_samples(snaps: DataFrame) -> DataFrame:
+    return snaps.groupBy("source_id").agg(F.min("ts").alias("oldest"))
+
+
+def rebuild_table(spark: SparkSession, snaps: DataFrame, grain: str, path: str) -> dict[str, int]:
+    """Rebuild the rollup table stored at ``path`` from the remaining samples; returns how many buckets had each action.
+
+    Only buckets whose values differ from the stored ones are written, so a
+    second run writes nothing.  A table that does not exist yet is created.
+    """
+    by = ROLLUP_PARTITION[grain]
+    fresh = rollup_table(snaps, grain)
+    if not exists(spark, path):
+        write_partitioned(fresh, path, by)
+        return {"added": spark.read.parquet(path).count()}
+    stored = spark.read.parquet(path).select(*STORED_ROLLUP)
+    merged = materialize(rebuild(stored, fresh, oldest_samples(snaps)))
+    changed = materialize(merged.select(*STORED_ROLLUP).exceptAll(stored))
+    if changed.head(1):
+        replace_buckets(spark, path, changed, by=by)
+    return {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
+
+
+def rebuild_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour and day rollups after a purge, with what was done for each bucket.
+
+    The stored rollups are taken as those of all samples up to three days
+    before the newest one; samples older than the retention are gone.
+    """
+    snaps = snapshots(spark, data_dir)
+    newest = F.lit(snaps.agg(F.max("ts")).first()[0])
+    remaining = snaps.where(F.col("ts") >= newest - F.make_dt_interval(days=F.lit(RETENTION_DAYS)))
+    tables = []
+    for grain in ROLLUP_PARTITION:
+        stored = rollup_table(snaps, grain).where(F.col("ts") < newest - F.expr("INTERVAL 3 DAYS"))
+        merged = rebuild(stored, rollup_table(remaining, grain), oldest_samples(remaining))
+        tables.append(merged.select("source_id", F.lit(grain).alias("grain"), "ts", "action", *STORED_ROLLUP[2:]))
+    return tables[0].unionByName(tables[1])
+
+
+def _rebuild_sql(grain: str) -> str:
+    kept = f"(SELECT max(ts) FROM main.snapshots) - INTERVAL {RETENTION_DAYS} DAYS"
+    whole = _rollup_sql(grain, False)
+    rest = f"WITH snapshots AS (SELECT * FROM main.snapshots WHERE ts >= {kept}), " + whole.removeprefix("WITH ")
+    pick = ", ".join(f"CASE WHEN action = 'kept' THEN e.{c} ELSE f.{c} END AS {c}" for c in STORED_ROLLUP[2:])
+    return (
+        f"SELECT source_id, '{grain}' AS grain, ts, action, {pick} FROM ("
+        f"SELECT source_id, ts, CASE WHEN e.id IS NULL THEN 'added' WHEN ts > oldest THEN 'rebuilt' ELSE 'kept' END AS action, e, f "
+        f"FROM (SELECT * FROM ({whole}) WHERE ts < (SELECT max(ts) FROM snapshots) - INTERVAL 3 DAYS) e "
+        f"FULL JOIN ({rest}) f USING (source_id, ts) "
+        f"LEFT JOIN (SELECT source_id, min(ts) AS oldest FROM snapshots WHERE ts >= {kept} GROUP BY source_id) USING (source_id))"
+    )
+
+
+REBUILD_ROLLUPS_SQL = _rebuild_sql("hour") + " UNION ALL " + _rebuild_sql("day")
+
+
 # --- top_slow_sources_daily --------------------------------------------------
 
 def top_slow_sources_daily(spark: SparkSession, data_dir: str) -> DataFrame:

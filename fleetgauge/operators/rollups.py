@@ -160,3 +160,21 @@ def series_bounds(series: DataFrame, metric: str, key: Sequence[str] = ("source_
         "max_value",
         round_digits(F.col("min_value"), F.col("max_value")).alias("round_digits"),
     )
+
+
+def rebuild(existing: DataFrame, fresh: DataFrame, oldest: DataFrame) -> DataFrame:
+    """A rollup table after raw samples were purged, with ``action`` for each bucket.
+
+    ``fresh`` is the rollup of the remaining samples, ``oldest`` each source's
+    ``oldest`` remaining sample.  A stored bucket that starts after it still has
+    all its samples and is ``rebuilt``.  Earlier ones would lose samples or are
+    gone from ``fresh``, so they are ``kept`` as stored.  Buckets without a stored
+    row are ``added``.  A second run gives the same values.
+    """
+    key = ["source_id", "ts"]
+    values = [c for c in existing.columns if c not in key]
+    stored = existing.select(*key, F.struct(*values).alias("_stored"))
+    both = stored.join(fresh.select(*key, F.struct(*values).alias("_fresh")), key, "full").join(oldest, "source_id", "left")
+    action = F.when(F.col("_stored").isNull(), "added").when(F.col("ts") > F.col("oldest"), "rebuilt").otherwise("kept")
+    chosen = both.select(*key, action.alias("action"), F.when(action == "kept", F.col("_stored")).otherwise(F.col("_fresh")).alias("_row"))
+    return chosen.select(*key, "action", "_row.*")

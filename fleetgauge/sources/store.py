@@ -53,7 +53,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
     new = df.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
     if by:
         new = new.withColumn(by, PARTITION_EXPR[by](F.col("ts")))
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = spark.read.parquet(path)
         if by and "ts" in key:
             parts = [r[0] for r in new.select(by).distinct().collect()]
@@ -84,7 +84,7 @@ def _remove(spark: SparkSession, staged: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -34,7 +34,7 @@ CASES = [
     (n, getattr(RJ, n), getattr(RJ, n.upper() + "_SQL"))
     for n in [
         "hourly_rollup", "daily_rollup", "hourly_rollup_mean_rate", "missing_hourly_buckets",
-        "refresh_hourly_rollup", "top_slow_sources_daily", "weekly_profile", "ten_minute_downsample",
+        "refresh_hourly_rollup", "rebuild_rollups", "top_slow_sources_daily", "weekly_profile", "ten_minute_downsample",
         "series_bounds", "recent_samples", "gap_filled_hourly_series", "stale_series", "rollup_to_long",
     ]
 ] + [(n, getattr(AJ, n), getattr(AJ, n.upper() + "_SQL")) for n in ["process_summary", "unreachable_sources"]] + [
