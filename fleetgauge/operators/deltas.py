@@ -81,10 +81,13 @@ def sample_rates(
     diffed = [m for m in diffed if schema.kind(m) != "parameter"]
     values = list(dict.fromkeys([*diffed, *passthrough]))
     paired = pair_samples(snapshots, values, keep_chunk=keep_chunk)
-    out = [F.col("source_id"), F.col("ts"), F.col("id"), F.col("ts_diff_seconds")]
-    if keep_chunk:
-        out.append(F.col("_chunk"))
-    out += [F.col(v) for v in values]
+    return rates_of_pairs(paired, schema, diffed, values, ["_chunk"] if keep_chunk else [])
+
+
+def rates_of_pairs(paired: DataFrame, schema: MetricSchema, diffed: Sequence[str], values: Sequence[str],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Deltas and rates of samples that already carry ``prev_<m>``; ``keep`` names further columns to pass on."""
+    out = [F.col(c) for c in ("source_id", "ts", "id", "ts_diff_seconds", *keep, *values)]
     for m in diffed:
         d = delta_column(schema, m)
         out.append(d.alias(f"{m}_diff"))

@@ -58,13 +58,17 @@ def first_received(df: DataFrame, key: Sequence[str], tiebreak: str) -> DataFram
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def cleaned_rows(raw: DataFrame, scopes: Sequence[str] = ("status",)) -> DataFrame:
-    """Rows of ``scopes`` with trimmed lower-case names and values; untracked names dropped; one winner per key."""
-    r = raw.filter(F.col("scope").isin(*scopes)).select(
+def tracked_rows(raw: DataFrame, scopes: Sequence[str] = ("status",)) -> DataFrame:
+    """Rows of ``scopes`` with trimmed lower-case names and values; untracked names dropped."""
+    return raw.filter(F.col("scope").isin(*scopes)).select(
         "source_id", "ts", "scope", clean_name(F.col("name")).alias("name"),
         F.lower(trimmed(F.col("value"))).alias("value"), "received_at",
     ).filter(~is_ignored(F.col("name")))
-    return first_received(r, ["source_id", "ts", "name"], "value")
+
+
+def cleaned_rows(raw: DataFrame, scopes: Sequence[str] = ("status",)) -> DataFrame:
+    """Tracked rows of ``scopes``, one winner per key."""
+    return first_received(tracked_rows(raw, scopes), ["source_id", "ts", "name"], "value")
 
 
 def normalize_value(name: Column, value: Column) -> Column:

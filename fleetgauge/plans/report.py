@@ -63,15 +63,12 @@ def rollup_report(rates: DataFrame, grain: str, diffed: Sequence[str], values: S
     return r.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def report_for_names(snapshots: DataFrame, names, keep_chunk: bool = False, grain: str | None = None) -> DataFrame:
-    """The per-sample report, or the rollup report of ``grain``, restricted to what ``names`` reference.
+def inputs_for_names(schema: MetricSchema, names) -> tuple[list[str], list[str], list[str]]:
+    """The differenced metrics, stored values and indicator families that ``names`` need.
 
-    ``names`` are identifiers found in user predicates.  Stored metrics,
-    ``<m>_diff`` / ``<m>_psec`` columns and derived indicators pull in
-    exactly the inputs they need, so the Parquet scan reads those columns
-    only.  Unknown identifiers (SQL keywords, functions) are ignored.
+    ``names`` are identifiers found in user predicates.  Unknown ones (SQL
+    keywords, functions) are ignored.
     """
-    schema = MetricSchema.from_frame(snapshots)
     known = set(schema.metrics)
     derived_family = {n: f for f in M.FAMILY_INPUTS for n in getattr(M, f)()}
     diffed: list[str] = []
@@ -90,10 +87,27 @@ def report_for_names(snapshots: DataFrame, names, keep_chunk: bool = False, grai
     fd, fv = family_inputs(families)
     diffed = _available(schema, list(dict.fromkeys(diffed + fd)))
     values = _available(schema, list(dict.fromkeys(values + fv)))
-    r = deltas.sample_rates(snapshots, schema, diffed, passthrough=values, keep_chunk=keep_chunk or grain is not None)
-    if grain:
-        r = rollup(r, grain, list(dict.fromkeys([*diffed, *values])), diffed)
+    return diffed, values, families
+
+
+def with_families(rates: DataFrame, families: Sequence[str]) -> DataFrame:
+    """``rates`` plus the derived indicators of ``families`` that it lacks."""
     cols = {}
     for f in families:
         cols.update(getattr(M, f)())
-    return r.select("*", *[c.alias(n) for n, c in cols.items() if n not in r.columns])
+    return rates.select("*", *[c.alias(n) for n, c in cols.items() if n not in rates.columns])
+
+
+def report_for_names(snapshots: DataFrame, names, keep_chunk: bool = False, grain: str | None = None) -> DataFrame:
+    """The per-sample report, or the rollup report of ``grain``, restricted to what ``names`` reference.
+
+    Stored metrics, ``<m>_diff`` / ``<m>_psec`` columns and derived indicators
+    pull in exactly the inputs they need, so the Parquet scan reads those
+    columns only.
+    """
+    schema = MetricSchema.from_frame(snapshots)
+    diffed, values, families = inputs_for_names(schema, names)
+    r = deltas.sample_rates(snapshots, schema, diffed, passthrough=values, keep_chunk=keep_chunk or grain is not None)
+    if grain:
+        r = rollup(r, grain, list(dict.fromkeys([*diffed, *values])), diffed)
+    return with_families(r, families)

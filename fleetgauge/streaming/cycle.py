@@ -1,348 +1,149 @@
-"""The periodic collection cycle as a Structured Streaming job.
-
-Each micro-batch of new samples (``foreachBatch``):
-
-1. appends the samples to the store (day partitions) and logs arrival
-   order, flagging a sample as late when an earlier-arrived sample of its
-   source has a time at or after its own;
-2. pairs the new samples with their predecessor -- the source's last
-   sample, kept as per-source state, for samples that arrive in order, or
-   the stored history for sources with late samples -- and logs the
-   rates of the new samples and of every later sample whose predecessor
-   changed;
-3. recomputes the ten-minute, hour and day buckets the batch touched;
-4. evaluates the alert rules on the new report rows and continues each
-   ``(source, rule)`` episode from its state (open episode start, firings,
-   last firing, whether a notice went out), writing notices to an outbox;
-   a source with late samples has its episodes recomputed from the store.
-
-Outputs are versioned logs (``logs``); the current table of each output
-is the latest version per key.  Replaying a committed batch is a no-op,
-and Spark's checkpoint makes the stream resume after a stop.
+"""The periodic collection cycle on live feeds, each step a stream of its own.
+
+``Cycle.run`` processes all that has arrived since the last run:
+
+1. samples are appended to the store; those past the retention are not;
+2. session lists are turned into user metric values, stored with their run time;
+3. samples are paired with their predecessors and the alert rules evaluated,
+   as a table of changes (see ``changes``);
+4. ten-minute windows of the query rate follow from the changes; the watermark
+   drops windows older than the lateness from the state;
+5. so do alert episodes and notices, which late samples may withdraw.
+
+Every step keeps its own progress, so a stop between or within steps loses and
+repeats nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from fleetgauge.functions.numeric import rate
 from fleetgauge.functions.rules import referenced_names
 from fleetgauge.operators import alerts as A
-from fleetgauge.operators.pairing import running_last, with_previous
-from fleetgauge.operators.rollups import bucket_of, rollup
-from fleetgauge.plans.report import report_for_names
-from fleetgauge.sources.store import append_new
-from fleetgauge.streaming import logs as L
+from fleetgauge.operators.custom import definitions
+from fleetgauge.operators.custom_history import evaluate_at_captures
+from fleetgauge.operators.rollups import bucket_of
+from fleetgauge.sources.store import append_new, exists
+from fleetgauge.streaming.changes import LATENESS, report_changes, standing
+from fleetgauge.streaming.episodes import alert_changes, fired_rules
+from fleetgauge.streaming.upserts import current, write_changed
 
-GRAINS = ("10min", "hour", "day")
-ALERT_STATE_SCHEMA = (
-    "source_id string, alert_condition_id int, last_ts timestamp, open boolean, ts_start timestamp, "
-    "ts_end timestamp, firings long, notified boolean"
-)
+WINDOW = ["source_id", "bucket"]
 
 
 @dataclass
 class Cycle:
-    """Configuration of one collection cycle; ``root`` is a folder on shared storage."""
+    """Settings of a collection cycle; ``root`` is a folder on shared storage that holds its tables and progress."""
 
     root: str
     rules: DataFrame
     sources: DataFrame
+    custom_queries: DataFrame | None = None
     rate_metrics: Sequence[str] = ("questions", "threads_connected")
-    _enabled: list[Row] = field(default_factory=list)
-    _done: set = field(default_factory=set)
-    _hosts: tuple | None = None
-
-    def __post_init__(self):
-        self._enabled = A.enabled_rules(self.rules)
-        self._hosts = A.prepared_hosts(self.sources, self._enabled)
-
-    @property
-    def store(self) -> str:
-        return f"{self.root.rstrip('/')}/samples"
-
-    # -- one micro-batch ----------------------------------------------------
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = L.committed(spark, self.root)
-        if batch_id in done:
-            return
-        self._done = done
-        b = batch.cache()
-        if b.isEmpty():
-            L.commit(spark, self.root, batch_id)
-            b.unpersist()
-            return
-        self._arrivals(b, batch_id)
-        append_new(spark, b, self.store, ["source_id", "ts"], by="day")
-        last = L.state_as_of(spark, self.root, "state_last", batch_id, self._last_schema(b), self._done)
-        mins = b.groupBy("source_id").agg(F.min("ts").alias("_m"))
-        j = mins.join(last.select("source_id", F.col("ts").alias("_last_ts")), "source_id", "left")
-        late_sources = [r["source_id"] for r in j.filter(F.col("_m") <= F.col("_last_ts")).select("source_id").collect()]
-        names = referenced_names([r["condition_eval"] for r in self._enabled]) | {
-            f"{m}_{k}" for m in self.rate_metrics for k in ("diff", "psec")
-        }
-
-        in_order = b.join(F.broadcast(mins.filter(~F.col("source_id").isin(*late_sources))), "source_id", "left_semi") \
-            if late_sources else b
-        relevant = in_order.select(*last.columns).unionByName(
-            last.join(in_order.select("source_id").distinct(), "source_id", "left_semi")
-        )
-        if late_sources:
-            relevant = relevant.unionByName(self._late_rows(spark, late_sources, mins).select(*last.columns))
-        report = report_for_names(relevant, names).join(mins, "source_id").filter(F.col("ts") >= F.col("_m")).drop("_m")
-        report = _stage(report, f"{self._work(batch_id)}/report")
-
-        self._rates(report, batch_id)
-        self._rollups(spark, report, batch_id)
-        self._alerts(spark, report, batch_id, late_sources, names)
-        new_last = last.join(b.select("source_id").distinct(), "source_id", "left_anti").unionByName(
-            self._newest(spark, b, last, late_sources)
-        )
-        L.write_batch(new_last, self.root, "state_last", batch_id)
-        L.commit(spark, self.root, batch_id)
-        b.unpersist()
-        _remove(spark, self._work(batch_id))
-
-    def _work(self, batch_id: int) -> str:
-        """Scratch folder of one batch, made and removed by the batch itself."""
-        return f"{self.root.rstrip('/')}/work/batch_id={int(batch_id)}"
-
-    def _last_schema(self, b: DataFrame) -> str:
-        return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in b.schema.fields)
-
-    def _arrivals(self, b: DataFrame, batch_id: int) -> None:
-        spark = b.sparkSession
-        prior = L.state_as_of(spark, self.root, "state_last", batch_id, self._last_schema(b), self._done).select(
-            "source_id", F.col("ts").alias("_prior")
-        )
-        w = Window.partitionBy("source_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-        a = b.select("source_id", "id", "ts", F.max("ts").over(w).alias("_before")).join(prior, "source_id", "left")
-        late = F.coalesce(F.col("ts") <= F.greatest(F.col("_before"), F.col("_prior")), F.lit(False))
-        L.write_batch(a.select("source_id", "id", "ts", late.alias("late")), self.root, "arrivals", batch_id)
-
-    def _late_rows(self, spark: SparkSession, late_sources, mins: DataFrame) -> DataFrame:
-        """Stored rows of late sources from each one's last sample before its earliest new one."""
-        store = spark.read.parquet(self.store).drop("day").filter(F.col("source_id").isin(*late_sources))
-        anchor = store.join(mins, "source_id").filter(F.col("ts") < F.col("_m")).groupBy("source_id").agg(
-            F.max("ts").alias("_a")
-        )
-        return store.join(mins, "source_id").join(anchor, "source_id", "left").filter(
-            F.col("ts") >= F.coalesce(F.col("_a"), F.col("_m"))
-        ).drop("_m", "_a")
-
-    def _newest(self, spark, b: DataFrame, last: DataFrame, late_sources) -> DataFrame:
-        both = b.select(*last.columns).unionByName(last.join(b.select("source_id").distinct(), "source_id", "left_semi"))
-        w = Window.partitionBy("source_id").orderBy(F.desc("ts"), F.asc("id"))
-        return both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-    def _rates(self, report: DataFrame, batch_id: int) -> None:
-        cols = ["source_id", "ts", "id", "ts_diff_seconds"]
-        for m in self.rate_metrics:
-            cols += [f"{m}_diff", f"{m}_psec"]
-        L.write_batch(report.select(*cols), self.root, "rates", batch_id)
-
-    def _rollups(self, spark: SparkSession, report: DataFrame, batch_id: int) -> None:
-        # Only rates from the first touched day on are read; the filter on ts
-        # reaches the Parquet scan, so older batch files are skipped by their
-        # statistics.
-        lo = report.agg(F.min(F.date_trunc("day", "ts"))).first()[0]
-        rates = _stage(
-            L.latest(L.read_log(spark, self.root, "rates").filter(F.col("ts") >= F.lit(lo)), ["source_id", "ts"]),
-            f"{self._work(batch_id)}/rates",
-        )
-        m = "questions"
-        out = None
-        for g in GRAINS:
-            touched = report.select("source_id", bucket_of("ts", g).alias("_b")).distinct()
-            r = rates.withColumn("_b", bucket_of("ts", g)).join(touched, ["source_id", "_b"], "left_semi").drop("_b")
-            agg = rollup(r, g, [], [m]).select(
-                "source_id", F.lit(g).alias("grain"), F.col("ts").alias("bucket"), "samples", "ts_diff_seconds",
-                f"{m}_diff", f"{m}_psec",
-            )
-            out = agg if out is None else out.unionByName(agg)
-        L.write_batch(out, self.root, "rollups", batch_id)
-
-    # -- alerts ---------------------------------------------------------------
-
-    def _alerts(self, spark, report: DataFrame, batch_id: int, late_sources, names) -> None:
-        if not self._enabled:
-            return
-        state = L.state_as_of(spark, self.root, "state_alerts", batch_id, ALERT_STATE_SCHEMA, self._done)
-        flagged, ids, _ = A.evaluate_rules(report, self._enabled, self.sources, self._hosts)
-        if late_sources:
-            flagged = flagged.filter(~F.col("source_id").isin(*late_sources))
-        long = flagged.select("source_id", "ts", F.inline(F.array(*[
-            F.struct(F.lit(i).cast("int").alias("alert_condition_id"), F.col(A.flag(i)).alias("fired")) for i in ids
-        ])))
-        work = self._work(batch_id)
-        eps, rows = continue_episodes(long, state, f"{work}/inorder")
-        if late_sources:
-            full_eps, full_rows = self._recompute_sources(spark, late_sources, names, f"{work}/late")
-            eps = eps.unionByName(full_eps)
-            rows = rows.unionByName(full_rows)
-            L.write_batch(spark.createDataFrame([(s,) for s in late_sources], "source_id string"), self.root,
-                          "episode_resets", batch_id)
-        eps = _stage(eps, f"{work}/episodes")
-        L.write_batch(eps.drop("notified"), self.root, "episodes", batch_id)
-        notes = _stage(episode_notices(rows, eps, self.rules, state), f"{work}/notices")
-        append_new(spark, notes, f"{self.root.rstrip('/')}/outbox", ["source_id", "alert_condition_id", "ts", "kind"], by="day")
-        had = notes.filter(F.col("kind") == "firing").select("source_id", "alert_condition_id", "ts_start").distinct()
-        new_state = next_alert_state(eps, had, report, ids)
-        keep = state.join(new_state.select("source_id", "alert_condition_id"), ["source_id", "alert_condition_id"], "left_anti")
-        L.write_batch(keep.unionByName(new_state), self.root, "state_alerts", batch_id)
-
-    def _recompute_sources(self, spark, late_sources, names, work):
-        store = spark.read.parquet(self.store).drop("day").filter(F.col("source_id").isin(*late_sources))
-        report = _stage(report_for_names(store, names), f"{work}/report")
-        flagged, ids, _ = A.evaluate_rules(report, self._enabled, self.sources, self._hosts)
-        long = flagged.select("source_id", "ts", F.inline(F.array(*[
-            F.struct(F.lit(i).cast("int").alias("alert_condition_id"), F.col(A.flag(i)).alias("fired")) for i in ids
-        ])))
-        return continue_episodes(long, spark.createDataFrame([], ALERT_STATE_SCHEMA), work)
-
-
-def _stage(df: DataFrame, path: str | None) -> DataFrame:
-    """Write a frame used by several branches of one micro-batch and read it back.
-
-    This cuts the lineage: later steps plan against a short scan instead of
-    re-analysing the whole batch plan.  Without a path the frame is returned
-    as is.
-    """
-    if path is None:
-        return df
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def continue_episodes(long: DataFrame, state: DataFrame, work: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Episodes over new report rows, continuing each ``(source, rule)`` from its state.
-
-    ``long`` holds ``source_id, ts, alert_condition_id, fired`` for new rows.
-    The state contributes one carry row per ``(source, rule)`` at the last
-    processed row: firing when an episode is open, with that episode's start
-    and firing count.  Returns the episodes touched (with their totals) and
-    the new firing rows with their episode start.
-    """
-    key = F.concat_ws("\u0001", F.col("source_id"), F.col("alert_condition_id").cast("string"))
-    carry = state.select(
-        "source_id", F.col("last_ts").alias("ts"), "alert_condition_id", F.col("open").alias("fired"),
-        F.lit(True).alias("_is_carry"), F.col("ts_start").alias("_cstart"), F.col("firings").alias("_cfirings"),
-        F.col("notified").alias("_cnotified"),
-    )
-    new = long.select(
-        "source_id", "ts", "alert_condition_id", F.coalesce("fired", F.lit(False)).alias("fired"),
-        F.lit(False).alias("_is_carry"), F.lit(None).cast("timestamp").alias("_cstart"),
-        F.lit(None).cast("long").alias("_cfirings"), F.lit(None).cast("boolean").alias("_cnotified"),
-    )
-    both = new.unionByName(carry.join(new.select("source_id", "alert_condition_id").distinct(),
-                                      ["source_id", "alert_condition_id"], "left_semi"))
-    both = both.withColumn("_k", key)
-    prev = with_previous(both, ["fired"], key="_k")
-    start = F.when(F.col("fired") & ~F.coalesce(F.col("prev_fired"), F.lit(False)),
-                   F.when(F.col("_is_carry"), F.col("_cstart")).otherwise(F.col("ts")))
-    s = prev.select("*", start.alias("_start"))
-    r = running_last(s.drop("prev_ts", "prev_fired"), ["_start"], key="_k", with_next_row=True)
-    firing = _stage(r.filter(F.col("fired")).select(
-        "source_id", "alert_condition_id", "ts", F.col("last__start").alias("ts_start"), "next_ts", "_is_carry",
-        "_cfirings", "_cnotified",
-    ), work and f"{work}/firing")
-    eps = firing.groupBy("source_id", "alert_condition_id", "ts_start").agg(
-        F.max("ts").alias("ts_end"),
-        F.sum(F.when(F.col("_is_carry"), F.col("_cfirings")).otherwise(F.lit(1))).cast("long").alias("firings"),
-        F.max_by("next_ts", "ts").alias("resolved_ts"),
-        F.max(F.coalesce("_cnotified", F.lit(False))).alias("notified"),
-    ).select(
-        "source_id", "alert_condition_id", "ts_start", "ts_end", "firings",
-        F.col("resolved_ts").isNotNull().alias("resolved"), "resolved_ts", "notified",
-    )
-    rows = firing.filter(~F.col("_is_carry")).select("source_id", "alert_condition_id", "ts", "ts_start", "next_ts")
-    return eps, rows
-
-
-def episode_notices(rows: DataFrame, eps: DataFrame, rules: DataFrame, state: DataFrame) -> DataFrame:
-    """Notices for new rows: the first past-delay row of an episode not yet notified, every one for
-    repetitive rules, and a resolution notice for episodes that were notified."""
-    attrs = A.rule_attributes(rules)
-    key = ["source_id", "alert_condition_id", "ts_start"]
-    r = rows.join(attrs, "alert_condition_id").withColumn("elapsed_minutes", A.elapsed_minutes(F.col("ts"), F.col("ts_start")))
-    in_err = r.filter(F.col("elapsed_minutes") >= F.col("alert_delay_minutes")).join(
-        eps.select(*key, "notified"), key, "left"
-    )
-    first = in_err.filter(~F.coalesce(F.col("notified"), F.lit(False))).groupBy(*key).agg(F.min("ts").alias("ts"))
-    firsts = in_err.join(first, [*key, "ts"], "left_semi")
-    repeats = in_err.filter(F.col("repetitive_alert")).join(first, [*key, "ts"], "left_anti")
-    cols = ["source_id", "alert_condition_id", "ts", "kind", "ts_start", "elapsed_minutes", "error_level"]
-    firing = firsts.unionByName(repeats).withColumn("kind", F.lit("firing")).select(*cols)
-    notified = eps.join(first.select(*key), key, "left_semi").select(*key).unionByName(
-        eps.filter(F.col("notified")).select(*key)
-    )
-    resolved = (
-        eps.filter(F.col("resolved")).join(notified, key, "left_semi").join(attrs, "alert_condition_id")
-        .select("source_id", "alert_condition_id", F.col("resolved_ts").alias("ts"), F.lit("resolved").alias("kind"),
-                "ts_start", F.lit(None).cast("long").alias("elapsed_minutes"), "error_level")
-    )
-    return firing.unionByName(resolved)
-
-
-def next_alert_state(eps: DataFrame, had_firing: DataFrame, report: DataFrame, ids) -> DataFrame:
-    """Per (source, rule) after the batch: last row time, and the open episode if any."""
-    key = ["source_id", "alert_condition_id", "ts_start"]
-    last_ts = report.groupBy("source_id").agg(F.max("ts").alias("last_ts"))
-    pairs = last_ts.select("source_id", "last_ts", F.explode(F.array(*[F.lit(int(i)) for i in ids])).alias("alert_condition_id"))
-    open_eps = eps.filter(~F.col("resolved")).join(had_firing.withColumn("_h", F.lit(True)), key, "left").select(
-        "source_id", "alert_condition_id", "ts_start", "ts_end", "firings",
-        (F.col("notified") | F.coalesce(F.col("_h"), F.lit(False))).alias("notified"),
-    )
-    j = pairs.join(open_eps, ["source_id", "alert_condition_id"], "left")
-    return j.select(
-        "source_id", F.col("alert_condition_id").cast("int"), "last_ts", F.col("ts_start").isNotNull().alias("open"),
-        "ts_start", "ts_end", F.col("firings").cast("long"), F.coalesce("notified", F.lit(False)).alias("notified"),
-    )
-
-
-# -- current tables -------------------------------------------------------------
-
-def current_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Rates as of the latest batch, with each sample's arrival lateness."""
-    rates = L.latest(L.read_log(spark, root, "rates"), ["source_id", "ts"])
-    arr = L.read_log(spark, root, "arrivals")
-    first = arr.groupBy("source_id", "ts").agg(F.min_by("late", "id").alias("late"))
-    return rates.join(first, ["source_id", "ts"], "left").drop("batch_id")
+    retention_days: int = 182
+    lateness: int = LATENESS
+
+    def run(self, samples: DataFrame, sessions: DataFrame | None = None) -> None:
+        """Process what has arrived on the streams of samples and session lists.
+
+        The rows of one session list must arrive together.
+        """
+        self._finish("samples", samples.writeStream.foreachBatch(self._store))
+        if sessions is not None and self.custom_queries is not None:
+            self._finish("user-metrics", sessions.writeStream.foreachBatch(self._user_metrics))
+        report = self._report(samples)
+        self._finish("report", report.writeStream.format("parquet").option("path", f"{self.root}/report"))
+        if not exists(samples.sparkSession, f"{self.root}/report"):
+            return  # no sample has come yet
+        changes = samples.sparkSession.readStream.schema(report.schema).parquet(f"{self.root}/report")
+        self._finish("windows", self._windows(changes).writeStream.outputMode("update").foreachBatch(self._keep_windows))
+        alerts = alert_changes(changes, A.enabled_rules(self.rules), self.lateness)
+        self._finish("alerts", alerts.writeStream.format("parquet").option("path", f"{self.root}/alerts"))
+
+    def _finish(self, step: str, stream: DataStreamWriter) -> None:
+        stream.option("checkpointLocation", f"{self.root}/progress/{step}").trigger(availableNow=True).start().awaitTermination()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        oldest = retention_start(batch.sparkSession, f"{self.root}/samples", self.retention_days)
+        kept = batch if oldest is None else batch.where(F.col("ts") >= F.lit(oldest))
+        append_new(batch.sparkSession, kept, f"{self.root}/samples", ["source_id", "ts"], by="day")
+
+    def _user_metrics(self, batch: DataFrame, batch_id: int) -> None:
+        found = evaluate_at_captures(batch.sparkSession, definitions(self.custom_queries), batch)
+        append_new(batch.sparkSession, found.samples, f"{self.root}/user-metrics", ["source_id", "ts"], by="day")
+
+    def _report(self, samples: DataFrame) -> DataFrame:
+        rules = A.enabled_rules(self.rules)
+        rates = [f"{m}_{kind}" for m in self.rate_metrics for kind in ("diff", "psec")]
+        report = report_changes(samples, referenced_names([r["condition_eval"] for r in rules]) | set(rates), self.lateness)
+        flagged = fired_rules(report, rules, A.prepared_hosts(self.sources, rules))
+        return flagged.select("source_id", "id", "ts", "ts_diff_seconds", *rates, "fired", "late", "change")
+
+    def _windows(self, changes: DataFrame) -> DataFrame:
+        delta, sign = F.col(f"{self.rate_metrics[0]}_diff"), F.col("change")
+        windows = changes.withWatermark("ts", f"{self.lateness} seconds").groupBy("source_id", F.window("ts", "10 minutes")).agg(
+            F.sum(sign).alias("samples"), F.sum(sign * F.col("ts_diff_seconds")).alias("ts_diff_seconds"),
+            F.sum(sign * delta).alias("delta"), F.sum(F.when(delta.isNotNull(), sign)).alias("measured"))
+        return windows.select("source_id", F.col("window.start").alias("bucket"), "samples", "ts_diff_seconds", "delta", "measured")
+
+    def _keep_windows(self, batch: DataFrame, batch_id: int) -> None:
+        write_changed(batch, batch_id, f"{self.root}/windows", WINDOW)
+
+
+def retention_start(spark: SparkSession, store: str, days: int):
+    """The time before which samples are past the retention, counted from the newest stored one; None without samples."""
+    if not exists(spark, store):
+        return None
+    rows = spark.read.parquet(store)
+    newest = rows.where(F.col("day") == rows.agg(F.max("day")).first()[0])  # the newest day's files only
+    return newest.agg(F.max("ts") - F.make_dt_interval(days=F.lit(days))).first()[0]
+
+
+def stored_samples(spark: SparkSession, root: str, retention_days: int = 182) -> DataFrame:
+    """The samples within the retention; day folders before it are not read and can be deleted at any time."""
+    rows = spark.read.parquet(f"{root}/samples")
+    oldest = F.lit(retention_start(spark, f"{root}/samples", retention_days))
+    return rows.where((F.col("day") >= F.to_date(oldest)) & (F.col("ts") >= oldest)).drop("day")
 
 
-def current_rollups(spark: SparkSession, root: str) -> DataFrame:
-    return L.latest(L.read_log(spark, root, "rollups"), ["source_id", "grain", "bucket"]).drop("batch_id")
-
-
-def current_episodes(spark: SparkSession, root: str) -> DataFrame:
-    eps = L.read_log(spark, root, "episodes")
-    resets = L.read_log(spark, root, "episode_resets")
-    if resets is not None:
-        r = resets.groupBy("source_id").agg(F.max("batch_id").alias("_reset"))
-        eps = eps.join(r, "source_id", "left").filter(F.col("_reset").isNull() | (F.col("batch_id") >= F.col("_reset"))).drop("_reset")
-    return L.latest(eps, ["source_id", "alert_condition_id", "ts_start"]).drop("batch_id")
+def current_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Deltas and rates of every sample, and whether it came late."""
+    return standing(spark.read.parquet(f"{root}/report").drop("fired"))
 
 
-def outbox(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/outbox")
+def alert_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each report row and rule that fired."""
+    rows = standing(spark.read.parquet(f"{root}/report").select("source_id", "id", "ts", "fired", "change"))
+    return rows.select("source_id", "ts", F.explode("fired").alias("alert_condition_id"), "id")
 
 
-def start(stream: DataFrame, cycle: Cycle, checkpoint: str, trigger_available_now: bool = True):
-    """Start the cycle on a streaming DataFrame of samples; returns the StreamingQuery."""
-    w = stream.writeStream.foreachBatch(cycle.process).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if trigger_available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+def current_rollups(spark: SparkSession, root: str, metric: str = "questions") -> DataFrame:
+    """Ten-minute, hour and day buckets; the longer ones are merged from the ten-minute windows."""
+    windows = current(spark, f"{root}/windows", WINDOW).where("samples > 0")
+    grains = F.array(*(F.struct(F.lit(g).alias("grain"), bucket_of("bucket", g).alias("start")) for g in ("10min", "hour", "day")))
+    sums = [F.sum(c).alias(c) for c in ("samples", "ts_diff_seconds", "delta", "measured")]
+    merged = windows.withColumn("to", F.explode(grains)).groupBy("source_id", F.col("to.grain").alias("grain"), F.col("to.start").alias("bucket")).agg(*sums)
+    delta = F.when(F.col("measured") > 0, F.col("delta"))
+    return merged.select("source_id", "grain", "bucket", "samples", "ts_diff_seconds", delta.alias(f"{metric}_diff"),
+                         rate(delta, F.col("ts_diff_seconds")).alias(f"{metric}_psec"))
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a batch's own scratch folder (created by ``_stage`` in the same batch)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
+def current_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Alert episodes as all samples so far define them."""
+    episodes = spark.read.parquet(f"{root}/alerts").where("kind = 'episode'")
+    return standing(episodes.drop("elapsed_minutes")).select(
+        "source_id", "alert_condition_id", "ts_start", "ts_end", "firings", F.col("ts").isNotNull().alias("resolved"), F.col("ts").alias("resolved_ts"))
+
+
+def outbox(spark: SparkSession, root: str, rules: DataFrame) -> DataFrame:
+    """Every notice ever due; ``withdrawn`` ones were made void by late samples."""
+    notices = spark.read.parquet(f"{root}/alerts").where("kind <> 'episode'")
+    key = ["source_id", "alert_condition_id", "ts", "kind", "ts_start", "elapsed_minutes"]
+    found = notices.groupBy(*key).agg((F.sum("change") <= 0).alias("withdrawn"))
+    return found.join(A.rule_attributes(rules).select("alert_condition_id", "error_level"), "alert_condition_id", "left").select(*key, "error_level", "withdrawn")
