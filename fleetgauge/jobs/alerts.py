@@ -13,7 +13,7 @@ from fleetgauge.operators import alerts as A
 from fleetgauge.operators.ordering import global_row_number
 from fleetgauge.plans.report import report_for_names
 from fleetgauge.session import ensure_utc, materialize
-from fleetgauge.sources.store import append_new
+from fleetgauge.sources.store import append_new, exists, replace_buckets, write_partitioned
 from fleetgauge.sources.tables import read_table
 
 AS_OF = "2026-03-08 00:00:00"
@@ -116,6 +116,34 @@ def write_outbox(spark: SparkSession, notices: DataFrame, outbox_path: str) -> i
     return append_new(spark, notices, outbox_path, ["source_id", "alert_condition_id", "ts", "kind"], by="day")
 
 
+def correct_outbox(spark: SparkSession, notices: DataFrame, outbox_path: str) -> dict[str, int]:
+    """Bring the stored outbox in line with the ``notices`` now due; returns how many had each status.
+
+    Void notices stay, marked ``withdrawn``.  Only days with a correction are
+    written, so a second run with the same notices writes nothing.
+    """
+    if not exists(spark, outbox_path):
+        write_partitioned(notices.withColumn("withdrawn", F.lit(False)), outbox_path)
+        return {"added": spark.read.parquet(outbox_path).count()}
+    found = materialize(A.corrections(spark.read.parquet(outbox_path).where("NOT withdrawn"), notices))
+    mended = found.where("status <> 'kept'").select(*A.NOTICE_KEY, *A.NOTICE_VALUES, (F.col("status") == "withdrawn").alias("withdrawn"))
+    if mended.head(1):
+        replace_buckets(spark, outbox_path, mended, A.NOTICE_KEY)
+    return {r["status"]: r["count"] for r in found.groupBy("status").count().collect()}
+
+
+def correct_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices sent before the late samples came, corrected by those due with all samples.
+
+    Samples whose id 20 divides are taken as the late ones.
+    """
+    ensure_utc(spark)
+    snaps, rules, sources = (read_table(spark, data_dir, name) for name in ("snapshots", "rules", "sources"))
+    earlier = evaluate(snaps.where("id % 20 <> 0"), rules, sources).notices()
+    return A.corrections(earlier, evaluate(snaps, rules, sources).notices()).select(
+        *A.NOTICE_KEY, "status", *A.NOTICE_VALUES)
+
+
 def mark_notified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes notified only when a delivery receipt confirms it; unconfirmed ones stay eligible for a retry."""
     st = state(spark, data_dir)

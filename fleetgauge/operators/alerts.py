@@ -177,6 +177,24 @@ def notices(rows: DataFrame, eps: DataFrame, rules: DataFrame) -> DataFrame:
     return firing.unionByName(resolved)
 
 
+NOTICE_KEY = ["source_id", "alert_condition_id", "ts", "kind"]
+NOTICE_VALUES = ["ts_start", "elapsed_minutes", "error_level"]
+
+
+def corrections(earlier: DataFrame, final: DataFrame) -> DataFrame:
+    """What became of the notices in ``earlier`` now that those in ``final`` are due.
+
+    ``status`` is ``withdrawn`` for a notice that is void, ``added`` for one that was
+    missed, ``changed`` if its episode began at another time, else ``kept``.
+    Withdrawn notices keep their old values, all others have the new ones.
+    """
+    old = earlier.select(*NOTICE_KEY, F.struct(*NOTICE_VALUES).alias("_old"))
+    both = old.join(final.select(*NOTICE_KEY, F.struct(*NOTICE_VALUES).alias("_new")), NOTICE_KEY, "full")
+    same = F.col("_old.ts_start").eqNullSafe(F.col("_new.ts_start")) & F.col("_old.elapsed_minutes").eqNullSafe(F.col("_new.elapsed_minutes"))
+    status = F.when(F.col("_new").isNull(), "withdrawn").when(F.col("_old").isNull(), "added").when(same, "kept").otherwise("changed")
+    return both.select(*NOTICE_KEY, status.alias("status"), F.coalesce("_new", "_old").alias("_row")).select(*NOTICE_KEY, "status", "_row.*")
+
+
 def pending(eps: DataFrame, rules: DataFrame) -> DataFrame:
     """Open episodes with elapsed minutes, whether past their delay, and display rank per source."""
     p = eps.filter(~F.col("resolved")).join(rule_attributes(rules), "alert_condition_id")
