@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import ingest as I
+from fleetgauge.operators.schema_evolution import describe_upgrade, upgraded_schema
 from fleetgauge.schema import MetricSchema
 from fleetgauge.session import ensure_utc
 from fleetgauge.sources.tables import read_table
@@ -238,6 +241,14 @@ def add_metric_columns(df: DataFrame, names) -> DataFrame:
     return df.select("*", *[F.lit(None).cast("long").alias(n) for n in new])
 
 
+def upgrade_report(generations: Sequence[DataFrame], captures: DataFrame, custom_queries: DataFrame) -> DataFrame:
+    """What a new release changes in a sample store of several ``generations``: one row for each column."""
+    columns = list(dict.fromkeys(c for rows in generations for c in rows.columns))
+    new = [r["name"] for r in I.new_status_names(captures, columns).select("name").orderBy("name").collect()]
+    ids = [r["custom_query_id"] for r in custom_queries.select("custom_query_id").collect()]
+    return describe_upgrade(generations, upgraded_schema([rows.schema for rows in generations], new, ids))
+
+
 # --- late_capture_report -----------------------------------------------------------------------
 
 def late_capture_report(spark: SparkSession, data_dir: str) -> DataFrame:

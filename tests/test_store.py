@@ -79,6 +79,25 @@ def test_evolve_adds_drops_orphans_and_retypes(spark):
     assert dict(out.dtypes)["threads_connected"] == "bigint"
 
 
+def test_a_store_of_two_releases_reads_as_one(spark, tmp_path):
+    from fleetgauge.operators import schema_evolution as S
+
+    old = spark.sql("SELECT 'a' source_id, timestamp'2026-01-01' ts, CAST(7 AS DECIMAL(20,0)) threads_running, 1L custom_2, 5L custom_8")
+    new = spark.sql("SELECT 'b' source_id, timestamp'2026-02-01' ts, 9L threads_running")
+    folders = [str(tmp_path / "old"), str(tmp_path / "new")]
+    write_partitioned(old, folders[0])
+    write_partitioned(new, folders[1])
+    schema = S.upgraded_schema([old.schema, new.schema], ["com_new"], [2])
+    after = S.upgrade_folders(spark, folders, schema, str(tmp_path / "again"))
+    assert after[1] == folders[1] != after[0] and S.upgrade_folders(spark, after, schema, str(tmp_path / "again")) == after
+    columns = ["source_id", "threads_running", "custom_2", "custom_2_time", "com_new"]
+    assert _rows(S.read_folders(spark, after, schema), columns) == [("a", 7, 1, None, None), ("b", 9, None, None, None)]
+    changes = {r.column_name: (r.action, r.column_type, r.filled) for r in S.describe_upgrade([old, new], schema).collect()}
+    assert changes["threads_running"] == ("retyped", "bigint", 2) and changes["custom_8"] == ("dropped", None, None)
+    assert changes["custom_2"] == ("kept", "bigint", 1) and changes["com_new"] == ("added", "bigint", 0)
+    assert S.add_to_rollup(new, ["com_new"]).columns == [*new.columns, "com_new", "com_new_diff", "com_new_psec"]
+
+
 def test_rollup_and_store_tables_round_trip(spark, sf001):
     from fleetgauge.jobs import rates as R
     from fleetgauge.jobs import rollups as RJ
