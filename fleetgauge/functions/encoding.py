@@ -31,8 +31,12 @@ def compact_value(ch: Column, lo: Column, hi: Column) -> Column:
 
 
 def truncated_text(v: Column, digits: Column) -> Column:
-    """``v`` truncated toward zero to ``digits`` decimals, in fixed point; ``_`` when NULL."""
-    scaled = v.cast("decimal(30,12)") * F.pow(F.lit(10), digits).cast("decimal(7,0)")  # their product keeps all 12 decimals
+    """``v`` truncated toward zero to ``digits`` decimals, 12 at most, in fixed point; ``_`` when NULL."""
+    digits = F.least(digits, F.lit(12))
+    power = F.pow(F.lit(10), digits)
+    coarse = v.cast("decimal(30,12)") * power.try_cast("decimal(7,0)")  # the products keep all 12 decimals
+    fine = v.try_cast("decimal(24,12)") * power.try_cast("decimal(13,0)")  # only values of a narrow range have so many digits
+    scaled = F.when(digits <= 6, coarse).otherwise(fine)
     t = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
     raw = F.abs(t).cast("string")
     mag = F.lpad(raw, F.greatest(F.length(raw), digits + 1), "0")

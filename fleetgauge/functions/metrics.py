@@ -112,6 +112,7 @@ def replication() -> dict[str, Column]:
     catchup = F.when(lag_rate < 0, F.floor(F.try_divide(-exact(v("seconds_behind_master")), lag_rate)))
     return {
         "relay_log_space_limit_mb": mib(v("relay_log_space_limit")),
+        "relay_log_max_size": max_size,
         "relay_log_max_size_mb": mib(max_size),
         "relay_log_space_mb": mib(v("relay_log_space")),
         "relay_log_space_used_percent": pct(v("relay_log_space"), v("relay_log_space_limit")),

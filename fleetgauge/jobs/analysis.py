@@ -264,10 +264,7 @@ def alert_rule_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_chart_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chart's hourly series of the last ten days: its range, and its points in compact and in text form."""
     state = chart_state(spark, data_dir)
-    days = series.recent_days(state.snaps, series.hour_cutoff)
-    hours = series.from_cutoff(report_for_names(series.since_cutoff(state.snaps, days), state.metrics, grain="hour"), days)
-    value = lambda m: (F.col(m) if m in hours.columns else F.lit(None)).cast("double").alias(m)
-    hours = materialize(hours.select("source_id", "ts", *map(value, state.metrics)))
+    hours = materialize(charts.recent_buckets(state.snaps, state.metrics, "hour"))
     bounds = charts.metric_bounds(charts.to_long(hours, state.metrics))
     scale, grid = charts.chart_scale(bounds, state.rows), charts.grid_long(hours, state.metrics, "hour")
     digits = charts.text_digits(bounds, charts.integer_metrics(state.snaps))

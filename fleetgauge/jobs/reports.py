@@ -1,14 +1,14 @@
-"""Report jobs: chart axes, chart payloads, readable text reports, report documents, backfill."""
+"""Report jobs: chart axes, chart payloads, report tables, readable text reports, backfill."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import metrics as M
-from fleetgauge.jobs import alerts as AJ
 from fleetgauge.jobs import charts as CJ
-from fleetgauge.jobs import custom as UJ
 from fleetgauge.jobs import ingest as IJ
 from fleetgauge.jobs import rollups as RJ
 from fleetgauge.jobs.rates import snapshots
@@ -17,6 +17,7 @@ from fleetgauge.operators.rollups import missing_buckets, rollup
 from fleetgauge.plans import charts as C
 from fleetgauge.plans.report import family_inputs, report_rows
 from fleetgauge.schema import MetricSchema
+from fleetgauge.session import materialize
 
 AS_OF = "2026-03-08 00:00:00"
 
@@ -86,47 +87,47 @@ def time_axis_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chart_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per server and chart: compact and extended descriptors in URL query form for the ten-minute grain."""
-    st = CJ.chart_state(spark, data_dir)
-    scale = st.scale()
-    compact = C.encode(st.grid(), st.rows, scale)
-    text = C.encode(st.grid(), st.rows, scale, C.text_digits(st.bounds(), C.integer_metrics(st.snaps)))
-    axis = axis_labels(_bounds(st.ten), "sample", F.lit(AS_OF).cast("timestamp"))
-    ax = axis.groupBy("source_id").agg(
-        F.sort_array(F.collect_list(F.struct("n", "label", "position"))).alias("_t"), F.first("title").alias("title")
-    ).select(
-        "source_id", "title",
-        F.array_join(F.transform("_t", lambda x: x["label"]), "|").alias("_labels"),
-        F.array_join(F.transform("_t", lambda x: x["position"].cast("string")), ",").alias("_positions"),
-    )
-    legends = st.charts.select("alias", F.array_join("metrics", "|").alias("_legend"))
-    first = st.first_ts()
-    j = compact.join(text.withColumnRenamed("encoded", "_text").drop("points"), ["source_id", "alias"]) \
-        .join(scale, ["source_id", "alias"]).join(ax, "source_id", "left").join(F.broadcast(legends), "alias") \
-        .join(first, "source_id")
+STEPS = {"sample": 600, "hour": 3600, "day": 86400}
 
-    def url(data: Column) -> Column:
-        q = F.concat(
-            F.lit("cht=lc&chs=400x200&chd="), data,
-            F.lit("&chds="), F.coalesce(F.col("lo").cast("string"), F.lit("")), F.lit(","),
-            F.coalesce(F.col("hi").cast("string"), F.lit("")),
-            F.lit("&chxt=x,y&chxl=0:|"), F.coalesce(F.col("_labels"), F.lit("")),
-            F.lit("&chxp=0,"), F.coalesce(F.col("_positions"), F.lit("")),
-            F.lit("&chdl="), F.col("_legend"),
-            F.lit("&chtt="), F.coalesce(F.col("title"), F.lit("")),
-            F.lit("&tsstart="), F.date_format("_first", "yyyy-MM-dd HH:mm:ss"),
-            F.lit("&tsstep=600"),
-        )
-        return F.regexp_replace(q, " ", "+")
 
-    return j.select(
-        "source_id", "alias", F.lit("sample").alias("grain"), "points",
-        url(F.concat(F.lit("s:"), F.col("encoded"))).alias("compact_payload"),
-        url(F.concat(F.lit("t:"), F.col("_text"))).alias("text_payload"),
+def grain_payloads(state: CJ.ChartState, grain: str, as_of: Column) -> DataFrame:
+    """Each server's charts of one grain, as compact and as extended descriptors."""
+    series = state.ten if grain == "sample" else materialize(C.recent_buckets(state.snaps, state.metrics, grain))
+    bounds = C.metric_bounds(C.to_long(series, state.metrics))
+    scale, grid = C.chart_scale(bounds, state.rows), C.grid_long(series, state.metrics, "10min" if grain == "sample" else grain)
+    compact = C.encode(grid, state.rows, scale)
+    text = C.encode(grid, state.rows, scale, C.text_digits(bounds, C.integer_metrics(state.snaps)))
+    ends = _bounds(series)
+    tick = F.sort_array(F.collect_list(F.struct("n", "label", "position")))
+    axis = axis_labels(ends, grain, as_of).groupBy("source_id").agg(tick.alias("_ticks"), F.first("title").alias("_title"))
+    legends = state.charts.select("alias", F.array_join("metrics", "|").alias("_legend"))
+    rows = compact.join(text.withColumnRenamed("encoded", "_text").drop("points"), ["source_id", "alias"]) \
+        .join(scale, ["source_id", "alias"]).join(ends, "source_id").join(axis, "source_id", "left").join(F.broadcast(legends), "alias")
+
+    def ticks(name: str, separator: str) -> Column:
+        return F.coalesce(F.array_join(F.transform("_ticks", lambda t: t[name].cast("string")), separator), F.lit(""))
+
+    def url(data: Column) -> Column:
+        fields = {
+            "cht": F.lit("lc"), "chs": F.lit("400x200"), "chd": data, "chds": F.concat_ws(",", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lo", "hi"))),
+            "chxt": F.lit("x,y"), "chxl": F.concat(F.lit("0:|"), ticks("label", "|")), "chxp": F.concat(F.lit("0,"), ticks("position", ",")),
+            "chdl": F.col("_legend"), "chtt": F.coalesce("_title", F.lit("")),
+            "tsstart": F.date_format("ts_min", "yyyy-MM-dd HH:mm:ss"), "tsstep": F.lit(str(STEPS[grain])),
+        }
+        return F.replace(F.concat_ws("&", *(F.concat(F.lit(f"{name}="), value) for name, value in fields.items())), F.lit(" "), F.lit("+"))
+
+    return rows.select(
+        "source_id", "alias", F.lit(grain).alias("grain"), "points",
+        url(F.concat(F.lit("s:"), F.col("encoded"))).alias("compact_payload"), url(F.concat(F.lit("t:"), F.col("_text"))).alias("text_payload"),
     )
 
 
+def chart_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server, chart and grain (ten minutes, hours, days): compact and extended descriptors in URL query form."""
+    state, as_of = CJ.chart_state(spark, data_dir), F.lit(AS_OF).cast("timestamp")
+    return reduce(DataFrame.unionByName, (grain_payloads(state, grain, as_of) for grain in STEPS))
+
+
 # --- text_report ----------------------------------------------------------------
 
 ALL_FAMILIES = list(M.FAMILY_INPUTS)
@@ -205,13 +206,14 @@ def hourly_report(snaps: DataFrame) -> DataFrame:
     return grain_report(snaps, "hour")
 
 
+KEY_CACHE_DELTAS = [f"key_{x}_diff" for x in ("reads", "read_requests", "writes", "write_requests")]
 REPORT_KEYS = ["source_id", "ts", "id", "ts_diff_seconds"]
 
 
 def _report_columns(df: DataFrame, metrics: list[str]) -> list[str]:
     """Keys, derived indicators, stored values and rates, each name once: some indicators are rates too."""
     rates = sorted(c for c in df.columns if c.endswith("_psec"))
-    wanted = [*REPORT_KEYS, "end_ts", *M.derived_metrics(), *metrics, *rates]
+    wanted = [*REPORT_KEYS, "end_ts", *M.derived_metrics(), *metrics, *rates, *KEY_CACHE_DELTAS]
     return [c for c in dict.fromkeys(wanted) if c in df.columns]
 
 
@@ -246,47 +248,6 @@ def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts[0].union(texts[1]).union(texts[2])
 
 
-# --- publish_reports ----------------------------------------------------------------
-
-def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per server and layout: brief (chart payloads), weekly (profile grid), alerts (open alerts), custom."""
-    payloads = chart_payloads(spark, data_dir)
-    brief = payloads.groupBy("source_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("alias", "compact_payload"))),
-                                 lambda x: F.concat(x["alias"], F.lit(": "), x["compact_payload"])), "\n").alias("document")
-    ).withColumn("layout", F.lit("brief"))
-    zoom = payloads.select("source_id", F.concat(F.lit("zoom:"), F.col("alias")).alias("layout"),
-                           F.col("text_payload").alias("document"))
-    weekly = CJ.profile_encoding(spark, data_dir).select(
-        "source_id", F.lit("weekly").alias("layout"),
-        F.concat(F.lit("x="), F.col("xs"), F.lit("\ny="), F.col("ys"), F.lit("\nsize="), F.col("sizes")).alias("document"),
-    )
-    board = AJ.alert_board(spark, data_dir).groupBy("source_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("alert_condition_id", "status", "error_level", "eta"))),
-                                 lambda x: F.concat_ws(" ", x["status"], F.coalesce(x["error_level"], F.lit("")),
-                                                       F.coalesce(x["alert_condition_id"].cast("string"), F.lit("")),
-                                                       F.coalesce(F.date_format(x["eta"], "yyyy-MM-dd HH:mm"), F.lit("")))),
-                     "\n").alias("document")
-    ).withColumn("layout", F.lit("alerts"))
-    custom = UJ.flatten_custom(spark, data_dir).select(
-        "source_id", F.lit("custom").alias("layout"),
-        F.array_join(F.transform("custom_charts", lambda x: F.concat_ws(
-            " ", x["name"], F.coalesce(x["description"], F.lit("")), F.coalesce(x["payload"], F.lit("")))), "\n").alias("document"),
-    )
-    cols = ["source_id", "layout", "document"]
-    return brief.select(*cols).unionByName(zoom.select(*cols)).unionByName(weekly.select(*cols)) \
-        .unionByName(board.select(*cols)).unionByName(custom.select(*cols))
-
-
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report documents per server and layout (``write_reports`` stores them partitioned by source and layout)."""
-    return report_documents(spark, data_dir)
-
-
-def write_reports(docs: DataFrame, path: str) -> None:
-    docs.repartition("source_id", "layout").write.mode("overwrite").partitionBy("source_id", "layout").parquet(path)
-
-
 # --- deploy_and_backfill ----------------------------------------------------------------
 
 def deploy_and_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,14 @@ def recent_ten_minute(snapshots: DataFrame, metrics: Sequence[str]) -> DataFrame
     return downsample(report, metrics)
 
 
+def recent_buckets(snapshots: DataFrame, metrics: Sequence[str], grain: str) -> DataFrame:
+    """Report values of each source's hours of the last ten days, or days of the last year; unknown metrics are NULL."""
+    days = S.recent_days(snapshots, {"hour": S.hour_cutoff, "day": S.day_cutoff}[grain])
+    report = S.from_cutoff(report_for_names(S.since_cutoff(snapshots, days), metrics, grain=grain), days)
+    value = lambda m: (F.col(m) if m in report.columns else F.lit(None)).cast("double").alias(m)
+    return report.select("source_id", "ts", *map(value, metrics))
+
+
 def to_long(ten: DataFrame, metrics: Sequence[str]) -> DataFrame:
     cast = ten.select("source_id", "ts", *[F.col(m).cast("double").alias(m) for m in metrics])
     return cast.unpivot(["source_id", "ts"], list(metrics), "metric", "value")
@@ -135,9 +143,9 @@ def decode(compact: DataFrame, scale: DataFrame, first_ts: DataFrame) -> DataFra
     )
 
 
-def profile_encoding(profile: DataFrame, metric: str) -> DataFrame:
+def profile_encoding(profile: DataFrame, metric: str, key: Sequence[str] = ("source_id",)) -> DataFrame:
     """A weekly profile as a bubble grid: x from hour, y from weekday, size from the value."""
-    g = profile.groupBy("source_id").agg(
+    g = profile.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("wd", "hr", F.col(metric).cast("double").alias("v")))).alias("_cells"),
         F.min(F.col(metric).cast("double")).alias("_min"),
         F.max(F.col(metric).cast("double")).alias("_max"),
@@ -154,7 +162,7 @@ def profile_encoding(profile: DataFrame, metric: str) -> DataFrame:
         return F.round(F.lit(100) * n.cast("decimal(10,0)") / F.lit(d)).cast("long").cast("string")
 
     return g.select(
-        "source_id",
+        *key,
         F.size("_cells").cast("int").alias("cells"),
         F.array_join(F.transform("_cells", lambda c: pos(c["hr"], 23)), ",").alias("xs"),
         F.array_join(F.transform("_cells", lambda c: pos(c["wd"], 6)), ",").alias("ys"),
