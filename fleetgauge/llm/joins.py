@@ -1,0 +1,22 @@
+"""Joins by keys of which a few may hold a large part of all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEYS = 1000
+
+
+def join_by_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``per_key``, which has one row at most for each ``key``.
+
+    A key is hot if it holds more than one in ``HOT_KEYS`` of the rows, so there
+    are fewer than that.  Their side of ``per_key`` is broadcast and their rows
+    stay where they are; all others meet by a shuffle.  ``rows`` is read three
+    times and should be materialized.
+    """
+    counts = rows.groupBy(key).count()
+    hot = F.broadcast(counts.where(F.col("count") * HOT_KEYS > rows.count()).select(key))
+    beside = rows.join(hot, key, "left_semi").join(F.broadcast(per_key.join(hot, key, "left_semi")), key)
+    return beside.unionByName(rows.join(hot, key, "left_anti").join(per_key, key))

@@ -20,7 +20,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -128,27 +128,33 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return by_tree.union(by_middle)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, *carried: Column) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id``, the least id among all documents reachable over links.
 
     Null and empty texts have fingerprint zero and are linked like any other.
     Rows that repeat an id are returned as often; a row without an id gets its
-    group's least id, or null if no member has one.
+    group's least id, or null if no member has one.  ``carried`` columns are
+    returned as well, with ``root``, which names the group whatever its ids are.
     """
-    prints = cut_lineage(in_small_batches(docs).select("doc_id", fingerprint("text").alias("print")))
+    prints = cut_lineage(in_small_batches(docs).select("doc_id", fingerprint("text").alias("print"), *carried))
     entries = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(entries))
     rooted = entries.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("print", "component_id")
-    return prints.join(groups, "print").select("doc_id", "print", "component_id")
+    groups = rooted.join(least, "root").select("print", "component_id", "root")
+    found = prints.join(groups, "print")
+    return found if carried else found.select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the least id stays.
+    """``docs`` without near copies: one row of each group stays, that with the least id.
 
-    Rows that repeat both id and text count once.  Rows without an id cannot
-    be told apart from their group's members by id and stay.
+    Rows are told apart by id and text, so another text under a removed row's id
+    stays where it belongs to another group.  Rows without an id come last.
     """
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("text"))
+    kept = near_duplicate_groups(docs, row.alias("row")).groupBy("root").agg(F.min("row").alias("row")).select("row")
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, row).join(kept.withColumnRenamed("row", name), name, "left_semi").dropDuplicates([name]).drop(name)

@@ -115,9 +115,10 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> tuple[Rule, ...]:
-    """``rules`` by rejections per second on the first ``sample_rows`` texts, most first.
+    """``rules`` by rejections per second on a sample of about ``sample_rows`` texts, most first.
 
-    Only a row of figures per rule reaches the driver.  A rule that rejects
+    Texts are drawn from the whole table and tried where they lie; only a row of
+    figures per rule reaches the driver.  A rule that rejects
     nothing in the sample goes last, cheaper ones first.
     """
 
@@ -129,7 +130,7 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
                 rejected = sum(bool(rule.rejects(TextFacts(t))) for t in texts)
                 yield pa.RecordBatch.from_pydict({"rule": [i], "rejected": [rejected], "s": [time.perf_counter() - began]})
 
-    sample = docs.select("text").limit(sample_rows)
+    sample = docs.select("text").sample(fraction=min(1.0, sample_rows / max(1, docs.count())), seed=3)
     figures = sample.mapInArrow(tried, "rule long, rejected long, s double").groupBy("rule").agg(
         (F.sum("rejected") / F.sum("s")).alias("gain"), F.sum("s").alias("s")
     )

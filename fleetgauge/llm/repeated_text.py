@@ -14,6 +14,8 @@ anchors, wherever they stand.
   neighbours with equal hashes are compared byte by byte.
 * An anchor with very many different runs, as a popular passage makes them, is
   no group: the hashes of its strings are counted by Spark instead.
+
+Runs of an anchor that holds a large part of all runs are dealt to ``SALTS`` tasks.
 """
 
 from __future__ import annotations
@@ -28,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgauge.llm.batches import in_small_batches
+from fleetgauge.llm.joins import HOT_KEYS
 from fleetgauge.session import cut_lineage
 
 LENGTH = 400
 GRAM = 200
 GROUP_RUNS = 1000
+SALTS = 64
 BASE = 0x9E3779B97F4A7C15
 POSITION = np.uint64((1 << 31) - 1)
 
@@ -164,15 +168,29 @@ def string_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.list_(pa.int64()))
 
 
+def hot_anchors(anchors: DataFrame) -> DataFrame:
+    """Anchors that hold more than one in ``HOT_KEYS`` of the runs, so fewer than that, with the tasks to deal each one to."""
+    total = anchors.agg(F.sum("n")).first()[0] or 0
+    return F.broadcast(anchors.where(F.col("n") * HOT_KEYS > total).select("anchor", F.lit(SALTS).alias("salts")))
+
+
+def salted(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """``rows`` with a copy for every ``salt`` of their anchor."""
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("salts", F.lit(1)).cast("long") - 1))
+    return rows.join(hot, "anchor", "left").withColumn("salt", salts).drop("salts")
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``key``, ``first`` and ``past`` of stretches that repeated strings cover; ``docs`` has ``key`` and ``text``."""
-    runs = docs.select("key", F.explode(cut_runs("text")).alias("run")).select("key", "run.*")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs, place = cut_lineage(runs.join(again, "anchor")), F.xxhash64("key", "first")
+    runs, place = docs.select("key", F.explode(cut_runs("text")).alias("run")).select("key", "run.*"), F.xxhash64("key", "first")
+    again = cut_lineage(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    hot = hot_anchors(again)
+    runs = runs.join(hot, "anchor", "left").withColumn("salt", F.pmod(place, F.coalesce("salts", F.lit(1)))).drop("salts")
+    runs = cut_lineage(runs.join(salted(again.select("anchor"), hot), ["anchor", "salt"]))
     counts = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("example"))
     kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     marked = counts.join(kinds, "anchor", "left").where("copies > 1 OR kinds > 1")
-    runs = runs.join(marked, ["anchor", "whole"]).withColumn("example", F.col("example") == place)
+    runs = runs.join(salted(marked, hot), ["anchor", "whole", "salt"]).withColumn("example", F.col("example") == place)
     whole = runs.where("copies > 1").select("key", "first", (F.col("first") + F.col("starts") + LENGTH - 1).alias("past"))
 
     wanted = runs.where("kinds > 1 AND example").groupBy("key").agg(F.collect_list(F.struct("anchor", "kinds", "first", "starts")).alias("runs"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import in_small_batches
 from fleetgauge.llm.forest import Forest
+from fleetgauge.session import cut_lineage
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
 ASSIGNED = re.compile(r"(?i:passw(?:or)?d|secret|token|api[_-]?key)[\"']?\s*[:=]\s*[\"']?([^\s\"',;]{6,})")
@@ -34,7 +35,9 @@ SECRET_FORMS = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|
 HARMLESS_FORMS = re.compile(r"[0-9-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[A-Za-z]+[0-9]{1,4}")
 TEST_PATHS = re.compile(r"(?i)test|example|sample|fixture|doc")
 CONTEXT_CHARS = 24
-SAMPLE_TEXTS = 20_000
+WORD = re.compile(r"[a-z]{3,}")
+LONGEST_WORD = 16
+COMMON_WORDS = 50_000
 ROWS_PER_LABEL = 10_000
 MARK = "[secret]"
 
@@ -51,15 +54,13 @@ def spans(text: str) -> list[tuple[int, int]]:
 
 
 class Prose:
-    """What ordinary text of the corpus looks like: character transitions and common words, from sampled texts."""
+    """What ordinary text of the corpus looks like: how often letters follow each other, and its most common words."""
 
-    def __init__(self, texts: list[str]):
-        words = Counter(w for t in texts for w in re.findall(r"[a-z]{3,}", t.lower()))
-        self.common = {w for w, n in words.items() if n >= 5}
+    def __init__(self, pairs: dict[str, int], common: set[str]):
+        self.common = common
         follows = np.ones((128, 128))
-        for word, n in words.items():
-            codes = np.frombuffer(word.encode(), np.uint8)
-            np.add.at(follows, (codes[:-1], codes[1:]), n)
+        for pair, n in pairs.items():
+            follows[ord(pair[0]), ord(pair[1])] += n
         self.likely = np.log(follows / follows.sum(axis=1, keepdims=True))
 
     def transition(self, value: str) -> float:
@@ -70,7 +71,7 @@ class Prose:
         """The share of characters in common words, longest first from the left."""
         value, at, covered = value.lower(), 0, 0
         while at < len(value):
-            size = next((n for n in range(min(16, len(value) - at), 2, -1) if value[at : at + n] in self.common), 0)
+            size = next((n for n in range(min(LONGEST_WORD, len(value) - at), 2, -1) if value[at : at + n] in self.common), 0)
             covered, at = covered + size, at + max(1, size)
         return covered / len(value)
 
@@ -90,6 +91,30 @@ class Prose:
         ]
 
 
+def read_prose(docs: DataFrame, common_words: int = COMMON_WORDS) -> Prose:
+    """Count words and letter pairs over all whole texts.
+
+    The driver gets the letter pairs, 676 at most, and the ``common_words`` most
+    frequent words that occur five times or more.
+    """
+    schema = pa.schema([("part", pa.string()), ("n", pa.int64())])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Counter(w for text in batch.column(0) for w in WORD.findall((text.as_py() or "").lower()))
+            pairs: Counter = Counter()
+            for word, n in words.items():
+                for pair in map("".join, zip(word, word[1:])):
+                    pairs[pair] += n
+            parts = pairs | Counter({w: n for w, n in words.items() if len(w) <= LONGEST_WORD})
+            yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], schema=schema)
+
+    counts = cut_lineage(in_small_batches(docs).select("text").mapInArrow(counted, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")))
+    pairs = {r.part: r.n for r in counts.where("length(part) = 2").collect()}
+    common = counts.where("length(part) > 2 AND n >= 5").orderBy(F.desc("n"), "part").limit(common_words)
+    return Prose(pairs, {r.part for r in common.collect()})
+
+
 def form_label(text: str, start: int, end: int) -> int | None:
     """1 or 0 where the form of a candidate and its name tell what it is, else None."""
     value, before = text[start:end], text[max(0, start - CONTEXT_CHARS) : start]
@@ -148,26 +173,9 @@ class Detector:
         return [s for s in scored if s["score"] >= 0.5]
 
 
-def train_detector(docs: DataFrame, findings=None, sample_texts: int = SAMPLE_TEXTS) -> Detector:
-    """A detector trained on the candidates of all texts, or on labelled ``findings`` (text, start, end, path, label).
-
-    Its prose comes from about ``sample_texts`` texts: at most 100 characters
-    around each candidate and the first 1,000 characters of every tenth text.
-    """
-    share = min(1.0, sample_texts / max(1, docs.count()))
-
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for i, text in enumerate(batch.column(0).to_pylist()):
-                text = text or ""
-                out += [text[max(0, s - 50) : e + 50] for s, e in spans(text)]
-                if i % 10 == 0:
-                    out.append(text[:1000])
-            yield pa.RecordBatch.from_pydict({"text": out}, pa.schema([("text", pa.string())]))
-
-    sample = in_small_batches(docs).select("text").sample(fraction=share, seed=7)
-    prose = Prose([text for text, in sample.mapInArrow(excerpts, "text string").collect()])
+def train_detector(docs: DataFrame, findings=None) -> Detector:
+    """A detector trained on the candidates of all texts, or on labelled ``findings`` (text, start, end, path, label)."""
+    prose = read_prose(docs)
     if findings is None:
         known = sorted((r.features, r.label) for r in labelled_rows(docs, prose).collect())
     else:

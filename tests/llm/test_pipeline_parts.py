@@ -98,6 +98,14 @@ def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch, tree_size):
     assert sorted(r.doc_id for r in kept) == sorted(set(group))
 
 
+def test_one_id_on_two_texts_loses_neither(spark):
+    first, second = words(80, 21), words(80, 22)
+    rows = [(3, first), (5, first), (5, second), (5, second), (None, first), (None, words(80, 23)), (9, None), (8, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame(
+        [(3, first), (5, second), (None, words(80, 23)), (8, "")], "doc_id long, text string").collect())
+
+
 @pytest.mark.parametrize("block_bytes", [8_000_000, 50], ids=["one block", "many blocks"])
 def test_benchmark_hits_equal_a_scan_of_all_windows(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
