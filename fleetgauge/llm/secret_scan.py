@@ -94,8 +94,9 @@ class Prose:
 def read_prose(docs: DataFrame, common_words: int = COMMON_WORDS) -> Prose:
     """Count words and letter pairs over all whole texts.
 
-    The driver gets the letter pairs, 676 at most, and the ``common_words`` most
-    frequent words that occur five times or more.
+    The driver gets the letter pairs, 676 at most, and the words that occur five
+    times or more and make up at least one in ``common_words`` of all words, so
+    there are no more than that.
     """
     schema = pa.schema([("part", pa.string()), ("n", pa.int64())])
 
@@ -111,7 +112,9 @@ def read_prose(docs: DataFrame, common_words: int = COMMON_WORDS) -> Prose:
 
     counts = cut_lineage(in_small_batches(docs).select("text").mapInArrow(counted, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")))
     pairs = {r.part: r.n for r in counts.where("length(part) = 2").collect()}
-    common = counts.where("length(part) > 2 AND n >= 5").orderBy(F.desc("n"), "part").limit(common_words)
+    words = counts.where("length(part) > 2")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = words.where((F.col("n") >= 5) & (F.col("n") * common_words >= total))
     return Prose(pairs, {r.part for r in common.collect()})
 
 
