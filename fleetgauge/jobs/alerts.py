@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.rules import referenced_names
 from fleetgauge.jobs.rates import snapshots
 from fleetgauge.operators import alerts as A
+from fleetgauge.operators.deltas import latest_sample
 from fleetgauge.operators.ordering import global_row_number
 from fleetgauge.plans.report import report_for_names
 from fleetgauge.session import ensure_utc, materialize
@@ -220,11 +221,20 @@ SELECT source_id, last_ts, CAST(epoch(TIMESTAMPTZ '{AS_OF}+00') - epoch(last_ts)
 """
 
 
-def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_clear(latest: DataFrame, pending: DataFrame) -> DataFrame:
+    """A message for every server whose latest sample leaves no alert open."""
+    clear = latest.join(pending.select("source_id"), "source_id", "left_anti")
+    return clear.select("source_id", F.col("ts_latest").alias("ts"), F.lit(0).cast("long").alias("open_alerts"),
+                        F.lit(0).cast("long").alias("resolved_alerts"), F.lit("all clear: no open alerts").alias("message"))
+
+
+def alert_digest(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """One message per server and sample: open alerts, a separator, resolved alerts, and a session summary.
 
     The session summary is the process list captured with that sample, when
-    one was captured and anything is open.
+    one was captured and anything is open.  With ``force``, servers without an
+    open alert get an all-clear for their latest sample, unless it has a
+    message already.
     """
     st = state(spark, data_dir)
     notes = st.notices().join(
@@ -264,4 +274,8 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(done_lines, "\n"),
         F.when(F.col("open_alerts") > 0, F.col("_sessions")),
     )
-    return j.select("source_id", "ts", "open_alerts", "resolved_alerts", body.alias("message"))
+    messages = j.select("source_id", "ts", "open_alerts", "resolved_alerts", body.alias("message"))
+    if not force:
+        return messages
+    clear = all_clear(latest_sample(snapshots(spark, data_dir)), A.pending(st.episodes(), st.rules))
+    return messages.unionByName(clear.join(messages.select("source_id", "ts"), ["source_id", "ts"], "left_anti"))

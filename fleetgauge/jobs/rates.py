@@ -17,6 +17,7 @@ from fleetgauge.operators import deltas
 from fleetgauge.operators.rollups import rollup
 from fleetgauge.schema import MetricSchema
 from fleetgauge.session import ensure_utc
+from fleetgauge.sources.store import purge_alert_log, purge_snapshots, write_partitioned
 from fleetgauge.sources.tables import read_snapshots, read_table
 
 
@@ -278,6 +279,16 @@ def retention_report(snaps: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
     )
 
 
+def apply_retention(spark: SparkSession, store_path: str, log_path: str, out: str, days: int = RETENTION_DAYS) -> None:
+    """Write the samples within the retention, and the alert log entries that still have theirs, below ``out``.
+
+    Expired day folders are not read.  Rollups outlive the samples and are not
+    touched.  Applying it to its own result changes nothing.
+    """
+    kept = purge_snapshots(spark, store_path, f"{out}/samples", days)
+    write_partitioned(purge_alert_log(spark.read.parquet(log_path).drop("day"), kept), f"{out}/alert-log")
+
+
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What 182-day retention keeps and deletes per source (the store rewrite is ``store.purge_snapshots``)."""
     return retention_report(snapshots(spark, data_dir))

@@ -182,6 +182,18 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed_buckets(store, batch, ROLLUP_DIFFED, ROLLUP_VALUES).select(*REFRESH_COLUMNS)
 
 
+def refresh_table(spark: SparkSession, store: DataFrame, batch: DataFrame, path: str) -> int:
+    """Bring the stored hourly rollup at ``path`` up to date with a new ``batch`` of samples; returns the hours replaced.
+
+    ``store`` holds the samples before the batch.  Repeating the call writes
+    the same rows again.
+    """
+    stored = spark.read.parquet(path).columns
+    fresh = materialize(refreshed_buckets(store, batch, ROLLUP_DIFFED, ROLLUP_VALUES).select(*(c for c in STORED_ROLLUP if c in stored)))
+    replace_buckets(spark, path, fresh)
+    return fresh.count()
+
+
 REFRESH_HOURLY_ROLLUP_SQL = (
     "WITH " + paired_cte(ROLLUP_VALUES)
     + f", t AS (SELECT DISTINCT source_id, {bucket('ts', 'hour')} AS ts FROM p "
