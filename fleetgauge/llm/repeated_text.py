@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgauge.llm.batches import in_small_batches
-from fleetgauge.llm.joins import HOT_KEYS
 from fleetgauge.session import cut_lineage
 
 LENGTH = 400
 GRAM = 200
 GROUP_RUNS = 1000
+HOT_KEYS = 1000
 SALTS = 64
 BASE = 0x9E3779B97F4A7C15
 POSITION = np.uint64((1 << 31) - 1)
