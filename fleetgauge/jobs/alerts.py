@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.rules import referenced_names
 from fleetgauge.jobs.rates import snapshots
 from fleetgauge.operators import alerts as A
-from fleetgauge.operators.deltas import latest_sample
+from fleetgauge.operators.deltas import latest_sample, pair_samples
 from fleetgauge.operators.ordering import global_row_number
+from fleetgauge.operators.triage import triage
 from fleetgauge.plans.report import report_for_names
+from fleetgauge.schema import MetricSchema
 from fleetgauge.session import ensure_utc, materialize
 from fleetgauge.sources.store import append_new, exists, replace_buckets, write_partitioned
 from fleetgauge.sources.tables import read_table
@@ -99,6 +101,19 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return state(spark, data_dir).episodes()
 
 
+def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people on call ask first about an alert.
+
+    For every episode: restarts, changed settings and other alerts in the 24
+    hours before it, its last occurrence, and on how many other servers the
+    same rule fires at its start.
+    """
+    snaps = snapshots(spark, data_dir)
+    parameters = MetricSchema.from_frame(snaps).parameters
+    st = state(spark, data_dir)
+    return triage(materialize(st.episodes()), pair_samples(snaps, ["uptime", *parameters]), st.ids, parameters)
+
+
 def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open alerts at the end of the history, with elapsed minutes, delay status and display rank."""
     st = state(spark, data_dir)

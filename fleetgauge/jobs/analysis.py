@@ -160,6 +160,44 @@ def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("source_id", "ts", "metric", "value", "weeks", "expected", "spread", score.alias("score"))
 
 
+# --- slow_query_correlates --------------------------------------------------
+
+
+def rank_correlation(pairs: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    """Spearman's rank correlation of ``x`` and ``y`` per group, with the ``hours`` it rests on.
+
+    Equal values share the mean of their ranks; twice a rank's distance from
+    the mean rank is a whole number, so the sums are exact.  NULL where ``x``
+    or ``y`` has a single distinct value.
+    """
+    group = Window.partitionBy(*keys)
+
+    def centred(value: str) -> Column:
+        order = group.orderBy(value)
+        ties = F.count("*").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+        return 2 * F.rank().over(order) + ties - F.count("*").over(group) - 2
+
+    a, b = F.col("_a"), F.col("_b")
+    sums = pairs.select(*keys, centred(x).alias("_a"), centred(y).alias("_b")).groupBy(*keys).agg(
+        F.count("*").alias("hours"), F.sum(a * b).alias("_ab"), F.sum(a * a).alias("_aa"), F.sum(b * b).alias("_bb"))
+    exact = F.try_divide(F.col("_ab").cast("double"), F.sqrt(F.col("_aa").cast("double") * F.col("_bb")))
+    bounded = F.when(F.abs(exact) < NOISE, 0.0).when(exact.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), exact)))
+    return sums.select(*keys, "hours", bounded.alias("correlation"))
+
+
+def slow_query_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hourly metrics rise and fall with each server's share of slow statements.
+
+    A group holds one row per hour of the history, whatever the load.
+    """
+    slow = "slow_queries_percent"
+    others = [m for m in PROFILE_METRICS if m != slow]
+    report = report_for_names(snapshots(spark, data_dir), PROFILE_METRICS, grain="hour").where(F.col(slow).isNotNull())
+    hours = report.select("source_id", slow, *(F.col(m).cast("double").alias(m) for m in others))
+    pairs = hours.unpivot(["source_id", slow], others, "metric", "value").where("value IS NOT NULL")
+    return rank_correlation(pairs, ["source_id", "metric"], "value", slow)
+
+
 # --- parameter_change_impact ------------------------------------------------
 
 IMPACT_DAYS = 7

@@ -79,6 +79,29 @@ def test_unusual_hours_compare_with_earlier_weeks(spark, sf001):
             assert np.isnan(r.score) if spread < 1e-9 else np.isclose(r.score, (r.value - expected) / spread)
 
 
+def test_slow_statements_correlate_by_rank(spark, sf001):
+    found = analysis.slow_query_correlates(spark, sf001).toPandas()
+    assert found.metric.nunique() == 32 and found.correlation.dropna().between(-1, 1).all()
+    hours = duck(sf001, metrics.HOURLY_REPORT_METRICS_SQL).dropna(subset=["slow_queries_percent", "innodb_read_hit_percent"])
+    own = found[found.metric == "innodb_read_hit_percent"].set_index("source_id")
+    assert set(own.index) == set(hours.source_id)
+    for source, rows in hours.groupby("source_id"):
+        ranks = rows[["slow_queries_percent", "innodb_read_hit_percent"]].astype(float).rank()
+        single = (ranks.nunique() == 1).any()
+        assert own.hours[source] == len(rows)
+        assert np.isclose(own.correlation[source], np.nan if single else ranks.corr().iloc[0, 1], equal_nan=True)
+
+
+def test_rank_correlation_of_ties_and_constants(spark):
+    groups = {"up": ([1, 2, 3], [5, 6, 70]), "down": ([1, 2, 3], [3, 2, 1]), "ties": ([1, 1, 2, 3], [4, 1, 1, 9]), "level": ([1, 1], [1, 2]),
+              "one": ([1], [1]), "none": ([1, 2, 3, 4], [1, -1, -1, 1])}
+    rows = [(name, float(x), float(y)) for name, (xs, ys) in groups.items() for x, y in zip(xs, ys)]
+    found = analysis.rank_correlation(spark.createDataFrame(rows, "g string, x double, y double"), ["g"], "x", "y").collect()
+    ties = pd.Series(groups["ties"][0]).rank().corr(pd.Series(groups["ties"][1]).rank())
+    assert {r.g: (r.hours, None if r.correlation is None else round(r.correlation, 12)) for r in found} == {
+        "up": (3, 1.0), "down": (3, -1.0), "ties": (4, round(ties, 12)), "level": (2, None), "one": (1, None), "none": (4, 0.0)}
+
+
 def test_rule_review_counts_episodes_and_notices(spark, sf001):
     found = analysis.alert_rule_review(spark, sf001).toPandas().set_index("alert_condition_id")
     episodes = alerts.alert_episodes(spark, sf001).toPandas()
