@@ -8,7 +8,7 @@ SQL over the tables registered as views, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import pct, ratio
@@ -210,17 +210,16 @@ def shift_weeks(snaps: DataFrame, as_of: str) -> DataFrame:
     """Move each source's history forward by whole weeks to just past ``as_of``.
 
     weeks = floor((as_of - last) / 7 days) + 1, so weekday and time of day
-    are kept.  The per-source maximum is a partially aggregated group-by and
-    the join back is on the source key of a one-row-per-source table.
+    are kept.  Rows meet their source's shift by source and day, so a busy
+    source's history is spread over its days.
     """
     week = 7 * 86400
-    last = snaps.groupBy("source_id").agg(F.max("ts").alias("_last"))
-    asof = F.lit(as_of).cast("timestamp").cast("long")
-    weeks = F.floor((asof - F.col("_last").cast("long")) / week) + 1
-    shifts = last.select("source_id", (weeks * week).alias("_shift"))
-    return snaps.join(shifts, "source_id").withColumn(
-        "ts", F.timestamp_seconds(F.col("ts").cast("long") + F.col("_shift"))
-    ).drop("_shift")
+    day = F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date")).alias("_day")
+    last = F.max("_last").over(Window.partitionBy("source_id"))
+    weeks = F.floor((F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds(last)) / week) + 1
+    shifts = snaps.groupBy("source_id", day).agg(F.max("ts").alias("_last")).select("source_id", "_day", (weeks * week).alias("_shift"))
+    moved = F.timestamp_seconds(F.unix_seconds("ts") + F.col("_shift"))
+    return snaps.withColumn("_day", day).join(shifts, ["source_id", "_day"]).withColumn("ts", moved).drop("_day", "_shift")
 
 
 def shift_history_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

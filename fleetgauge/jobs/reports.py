@@ -13,7 +13,7 @@ from fleetgauge.jobs import ingest as IJ
 from fleetgauge.jobs import rollups as RJ
 from fleetgauge.jobs.rates import snapshots
 from fleetgauge.operators import deltas
-from fleetgauge.operators.rollups import missing_buckets, rollup
+from fleetgauge.operators.rollups import rollup
 from fleetgauge.plans import charts as C
 from fleetgauge.plans.report import family_inputs, report_rows
 from fleetgauge.schema import MetricSchema
@@ -251,24 +251,17 @@ def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- deploy_and_backfill ----------------------------------------------------------------
 
 def deploy_and_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New metric columns added to the store, then every missing hour and day bucket rolled up.
+    """The hour and day buckets that the rollups lack, with NULL columns for newly reported metrics.
 
     The existing rollups are taken as those before 2026-03-05 (hours whose
-    runs at 00-05 UTC failed are missing too).  New status names become NULL
-    columns of the store and of the backfilled rows; existing columns are
-    never dropped.
+    runs at 00-05 UTC failed are missing too).  ``rollups.fill_table`` appends
+    such rows to a stored rollup.
     """
     snaps = snapshots(spark, data_dir)
-    new_names = [r["name"] for r in IJ.new_metric_columns(spark, data_dir).select("name").collect()]
-    evolved = IJ.add_metric_columns(snaps, new_names)
-    r = RJ.paired_rates(evolved, RJ.ROLLUP_DIFFED, RJ.ROLLUP_VALUES)
-    before = F.lit(RJ.BACKFILL_BEFORE).cast("timestamp")
-    out = None
-    for grain, keep in (("hour", (F.col("ts") < before) & (F.hour("ts") > 5)), ("day", F.col("ts") < before)):
-        full = rollup(r, grain, RJ.ROLLUP_VALUES, RJ.ROLLUP_DIFFED)
-        todo = missing_buckets(r, full.filter(keep), grain).select("source_id", "ts")
-        filled = full.join(todo, ["source_id", "ts"], "left_semi").select(
-            F.lit(grain).alias("grain"), "*", *[F.lit(None).cast("long").alias(n) for n in new_names]
-        )
-        out = filled if out is None else out.unionByName(filled)
-    return out
+    new_names = [r["name"] for r in IJ.new_metric_columns(spark, data_dir).select("name").orderBy("name").collect()]
+    before = F.col("ts") < F.lit(RJ.BACKFILL_BEFORE).cast("timestamp")
+    filled = []
+    for grain, ran in (("hour", before & (F.hour("ts") > 5)), ("day", before)):
+        existing = RJ.rollup_table(snaps, grain).where(ran).select("source_id", "ts")
+        filled.append(RJ.filled_buckets(snaps, existing, grain, new_names).select(F.lit(grain).alias("grain"), "*"))
+    return filled[0].unionByName(filled[1])

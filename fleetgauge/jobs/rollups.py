@@ -9,12 +9,13 @@ from fleetgauge.functions.numeric import pct
 from fleetgauge.jobs.rates import RETENTION_DAYS, snapshots
 from fleetgauge.jobs.sqlparts import bucket, counter, paired_cte, rnd, rnd_int, signed
 from fleetgauge.operators import deltas, series
-from fleetgauge.operators.rollups import bucket_of, missing_buckets, rebuild, rollup, series_bounds as bounds_of
+from fleetgauge.operators.rollups import bucket_of, missing_buckets, rebuild, rollup, samples_to_fill, series_bounds as bounds_of
 from fleetgauge.operators.rollups import weekly_profile as profile_of
 from fleetgauge.operators.rollups import downsample
+from fleetgauge.operators.schema_evolution import add_to_rollup
 from fleetgauge.schema import MetricSchema
 from fleetgauge.session import materialize
-from fleetgauge.sources.store import exists, replace_buckets, write_partitioned
+from fleetgauge.sources.store import append_new, exists, replace_buckets, write_partitioned
 
 AS_OF = "2026-03-08 00:00:00"
 
@@ -245,6 +246,23 @@ def rebuild_table(spark: SparkSession, snaps: DataFrame, grain: str, path: str)
     return {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
 
 
+def filled_buckets(snaps: DataFrame, existing: DataFrame, grain: str, new_metrics=()) -> DataFrame:
+    """The rollup rows that ``existing`` lacks, from the samples they need alone, with NULL columns for ``new_metrics``."""
+    samples = samples_to_fill(snaps, existing, grain)
+    return add_to_rollup(rollup_table(samples, grain).join(existing, ["source_id", "ts"], "left_anti"), new_metrics)
+
+
+def fill_table(spark: SparkSession, snaps: DataFrame, grain: str, path: str, new_metrics=()) -> int:
+    """Append the buckets that the rollup table at ``path`` lacks; returns how many.
+
+    Stored rows and files stay as they are, so a second run appends nothing.
+    The columns of ``new_metrics`` come with the new files: read the table with
+    ``mergeSchema`` to have them for all rows.
+    """
+    missing = filled_buckets(snaps, spark.read.parquet(path).select("source_id", "ts"), grain, new_metrics)
+    return append_new(spark, missing, path, ["source_id", "ts"], by=ROLLUP_PARTITION[grain])
+
+
 def rebuild_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour and day rollups after a purge, with what was done for each bucket.
 

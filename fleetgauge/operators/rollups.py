@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import exact, rate
@@ -118,6 +118,25 @@ def missing_buckets(rates: DataFrame, existing: DataFrame, grain: str = "hour")
     return have.join(existing.select("source_id", "ts"), ["source_id", "ts"], "left_anti")
 
 
+def samples_to_fill(snapshots: DataFrame, existing: DataFrame, grain: str = "hour") -> DataFrame:
+    """The samples needed to compute the buckets that ``existing`` lacks.
+
+    These are the samples of every day with such a bucket, and the last one
+    before it as their predecessor.  Only source and time are read to find the
+    days, and samples meet them by source and day.  A server's first day comes
+    up again each time if its first sample, which has no delta, is alone in its bucket.
+    """
+    key = ["source_id", "ts"]
+    buckets = snapshots.groupBy("source_id", bucket_of("ts", grain).alias("ts")).agg(F.max("ts").alias("_last"))
+    buckets = buckets.join(existing.select(*key, F.lit(True).alias("_stored")), key, "left")
+    days = buckets.groupBy("source_id", F.to_date("ts").alias("_day")).agg(
+        F.max("_last").alias("_last"), F.bool_or(F.col("_stored").isNull()).alias("_lacking"))
+    following = F.lead("_lacking", 1, False).over(Window.partitionBy("source_id").orderBy("_day"))
+    days = days.withColumn("_precedes", following).where("_lacking OR _precedes")
+    found = snapshots.withColumn("_day", F.to_date("ts")).join(days, ["source_id", "_day"])
+    return found.where(F.col("_lacking") | (F.col("ts") == F.col("_last"))).select(*snapshots.columns)
+
+
 def weekly_profile(report: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Mean of each metric by weekday (Monday 0) and hour of day, per source."""
     wd = ((F.dayofweek("ts") + 5) % 7).alias("wd")

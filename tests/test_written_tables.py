@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs import alerts as AJ
 from fleetgauge.jobs import rates as R
 from fleetgauge.jobs import rollups as RJ
+from fleetgauge.operators.rollups import samples_to_fill
 from fleetgauge.sources.store import write_partitioned
 from fleetgauge.sources.tables import read_table
 
@@ -43,6 +45,22 @@ def test_refresh_brings_the_stored_rollup_up_to_date(spark, sf001, tmp_path):
         assert rows(spark.read.parquet(path).select(RJ.STORED_ROLLUP)) == rows(RJ.rollup_table(snaps, "hour"))
 
 
+@pytest.mark.parametrize("grain", ["hour", "day"])
+def test_missing_buckets_are_filled_from_few_samples(spark, sf001, tmp_path, grain):
+    path, snaps = str(tmp_path / grain), R.snapshots(spark, sf001)
+    whole = RJ.rollup_table(snaps, grain)
+    source = whole.agg(F.max("source_id")).first()[0]
+    lost = f"to_date(ts) IN ('2026-01-07', '2026-01-08') AND hour(ts) % 3 = 0 OR source_id = '{source}' AND ts >= '2026-02-01'"
+    stored = whole.where(f"NOT ({lost})")
+    write_partitioned(stored, path, RJ.ROLLUP_PARTITION[grain])
+    assert samples_to_fill(snaps, stored, grain).count() < snaps.count() / 4
+    assert RJ.fill_table(spark, snaps, grain, path, ["new_metric"]) == whole.where(lost).count() > 0
+    assert RJ.fill_table(spark, snaps, grain, path, ["new_metric"]) == 0
+    table = spark.read.option("mergeSchema", True).parquet(path)
+    assert rows(table.select(whole.columns)) == rows(whole)
+    assert table.where("new_metric IS NOT NULL OR new_metric_diff IS NOT NULL").count() == 0
+
+
 def test_digest_board_and_history_agree_with_the_alerts(spark, sf001):
     state = AJ.state(spark, sf001)
     notices, firings = rows(state.notices()), rows(state.firings())
