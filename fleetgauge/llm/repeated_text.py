@@ -9,11 +9,13 @@ anchors, wherever they stand.
 * A run that occurs again as a whole repeats all its strings.  Counting run
   hashes settles almost everything.
 * Different runs with the same anchor may share some strings, as at the ends
-  of a copied passage.  Their suffixes are sorted by the polynomial hash of
-  their first ``LENGTH`` bytes, taken from prefix hashes in constant time, and
-  neighbours with equal hashes are compared byte by byte.
+  of a copied passage.  Their suffixes are sorted by a mergesort that compares
+  two of them in logarithmic time: a binary search over polynomial prefix
+  hashes finds how far they agree.  Neighbours that agree in ``LENGTH`` bytes
+  are then compared byte by byte.
 * An anchor with very many different runs, as a popular passage makes them, is
-  no group: the hashes of its strings are counted by Spark instead.
+  no group: Spark counts its strings by two hashes, that of the string and that
+  of the anchor in it.
 
 Runs of an anchor that holds a large part of all runs are dealt to ``SALTS`` tasks.
 """
@@ -35,6 +37,7 @@ from fleetgauge.session import cut_lineage
 LENGTH = 400
 GRAM = 200
 GROUP_RUNS = 1000
+SORTED_BYTES = 1 << 20
 HOT_KEYS = 1000
 SALTS = 64
 BASE = 0x9E3779B97F4A7C15
@@ -53,6 +56,11 @@ class Hashes:
         self.sums = np.zeros(n, np.uint64)
         np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * self.powers[: n - 1], out=self.sums[1:])
 
+    def same(self, start: np.ndarray, end: np.ndarray, gap: np.ndarray) -> np.ndarray:
+        """Whether the bytes from ``start`` to ``end`` have the hash of those ``gap`` further on."""
+        one, other = self.sums[end] - self.sums[start], self.sums[end + gap] - self.sums[start + gap]
+        return one * self.inverses[start] == other * self.inverses[start + gap]
+
     @staticmethod
     def _powers(base: int, n: int) -> np.ndarray:
         out = np.full(n, base, np.uint64)
@@ -111,28 +119,90 @@ def stretches(repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] + LENGTH - 1
 
 
-def shared_strings(pieces: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Stretches of each piece whose strings occur again in these pieces, by a sort of all suffixes of at least ``LENGTH``."""
+class Suffixes:
+    """Suffixes of some joined pieces, compared by their first ``LENGTH`` bytes."""
+
+    def __init__(self, joined: bytes):
+        self.data, self.hashes = np.frombuffer(joined, np.uint8), Hashes(joined)
+        at = np.arange(len(joined) - LENGTH + 1)
+        self.whole = self.hashes.of(at, at + LENGTH)
+
+    def common_length(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many bytes the suffixes at ``one`` and ``other`` share at their beginning: a binary search over prefix hashes."""
+        length = np.where(self.whole[one] == self.whole[other], LENGTH, 0)
+        differ = np.flatnonzero(length == 0)
+        one, other = one[differ], other[differ]
+        begin, gap = one.copy(), other - one
+        for step in 1 << np.arange(LENGTH.bit_length())[::-1]:
+            end = np.minimum(begin + step, one + LENGTH)
+            begin = np.where(self.hashes.same(begin, end, gap), end, begin)
+        length[differ] = begin - one
+        return length
+
+    def sort(self, starts: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """``starts`` with the suffixes of each ``part`` (ascending) in order.
+
+        A mergesort: each pass finds the place of every suffix in the sorted
+        neighbour block by binary search, for all blocks of all parts at once.
+        """
+        index, first, past = np.arange(len(part)), np.searchsorted(part, part), np.searchsorted(part, part, "right")
+        width = 1
+        while width < (past - first).max(initial=0):
+            block = (index - first) // width
+            own, is_right = first + block * width, block % 2 == 1
+            begin = np.minimum(np.where(is_right, own - width, own + width), past)
+            low, high = begin.copy(), np.minimum(begin + width, past)
+            while len(at := np.flatnonzero(low < high)):
+                middle = (low[at] + high[at]) // 2
+                one, other = starts[middle], starts[at]
+                shared = self.common_length(one, other)
+                end = np.minimum(shared, LENGTH - 1)
+                precedes = np.where(shared == LENGTH, is_right[at], self.data[one + end] < self.data[other + end])
+                low[at], high[at] = np.where(precedes, middle + 1, low[at]), np.where(precedes, high[at], middle)
+            merged = np.empty_like(starts)
+            merged[np.minimum(own, begin) + index - own + low - begin] = starts
+            starts, width = merged, 2 * width
+        return starts
+
+
+def shared_strings(pieces: list[bytes], group: np.ndarray, anchor: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Stretches of each piece whose strings occur again in the pieces of its group, which share one anchor hash.
+
+    Equal strings hold their anchor at the same place, so only suffixes that
+    begin equally far before it are sorted with each other.
+    """
     joined, sizes = b"".join(pieces), np.array([*map(len, pieces)])
-    begins = sizes.cumsum() - sizes
-    starts = np.concatenate([b + np.arange(n - LENGTH + 1) for b, n in zip(begins, sizes)])
-    hashes = Hashes(joined).of(starts, starts + LENGTH)
-    order = hashes.argsort(kind="stable")
-    pairs = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
-    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), LENGTH)
-    repeated = np.zeros(len(starts), bool)
+    suffixes, begins = Suffixes(joined), sizes.cumsum() - sizes
+    grams = begins[:, None] + np.arange(LENGTH - GRAM + 1)
+    anchors = begins + (suffixes.hashes.of(grams, grams + GRAM).view(np.int64) == anchor[:, None]).argmax(axis=1)
+    counts = sizes - LENGTH + 1
+    starts = np.arange(counts.sum()) + np.repeat(begins - counts.cumsum() + counts, counts)
+    part = np.repeat(group * LENGTH + anchors, counts) - starts
+    order = part.argsort(kind="stable")
+    part, starts = part[order], suffixes.sort(starts[order], part[order])
+
+    pairs = np.flatnonzero(part[1:] == part[:-1])
+    pairs = pairs[suffixes.common_length(starts[pairs], starts[pairs + 1]) == LENGTH]
+    strings = np.lib.stride_tricks.sliding_window_view(suffixes.data, LENGTH)
+    repeated = np.zeros(len(joined), bool)
     for some in np.array_split(pairs, 1 + len(pairs) // 10_000):
-        one, other = order[some], order[some + 1]
-        same = (strings[starts[one]] == strings[starts[other]]).all(axis=1)
+        one, other = starts[some], starts[some + 1]
+        same = (strings[one] == strings[other]).all(axis=1)
         repeated[one[same]] = repeated[other[same]] = True
-    return [stretches(r) for r in np.split(repeated, (sizes - LENGTH + 1).cumsum()[:-1])]
+    return [stretches(repeated[b : b + n]) for b, n in zip(begins, counts)]
 
 
 @F.arrow_udf(T.ArrayType(T.ArrayType(STRETCH)))
-def shared_in_group(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        groups = [[lists([s], STRETCH.names).to_pylist()[0] for s in shared_strings(group.as_py())] for group in batch]
-        yield pa.array(groups, pa.list_(pa.list_(pa.struct([("first", pa.int64()), ("past", pa.int64())]))))
+def shared_in_group(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """``shared_strings`` of each group; small groups are sorted together."""
+    for groups, anchors in batches:
+        sizes = np.diff(groups.offsets)
+        group, pieces, found = np.repeat(np.arange(len(groups)), sizes), groups.flatten().to_pylist(), []
+        anchor = anchors.to_numpy()[group]
+        turn = (np.cumsum([*map(len, pieces)]) // SORTED_BYTES)[sizes.cumsum() - 1][group]
+        for some in np.split(np.arange(len(pieces)), np.flatnonzero(np.diff(turn)) + 1):
+            found += shared_strings([pieces[i] for i in some], group[some], anchor[some])
+        yield pa.ListArray.from_arrays(np.concatenate([[0], sizes.cumsum()]).astype(np.int32), lists(found, STRETCH.names))
 
 
 @F.arrow_udf(T.BinaryType())
@@ -198,14 +268,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     pieces = cut_lineage(pieces.select("key", F.explode(cut_pieces("text", "runs")).alias("run")).select("key", "run.*"))
 
     groups = pieces.where(F.col("kinds") <= GROUP_RUNS).groupBy("anchor").agg(F.collect_list(F.struct("key", "first", "piece")).alias("runs"))
-    shared = groups.select(F.explode(F.arrays_zip("runs", shared_in_group("runs.piece").alias("found"))).alias("run"))
+    shared = groups.select(F.explode(F.arrays_zip("runs", shared_in_group("runs.piece", "anchor").alias("found"))).alias("run"))
     shared = shared.select("run.runs.key", F.col("run.runs.first").alias("begin"), F.explode("run.found").alias("found"))
     shared = shared.select("key", (F.col("begin") + F.col("found.first")).alias("first"), (F.col("begin") + F.col("found.past")).alias("past"))
 
-    popular = pieces.where(F.col("kinds") > GROUP_RUNS).select("key", "first", F.posexplode(string_hashes("piece")).alias("at", "hash"))
-    popular = popular.select("key", (F.col("first") + F.col("at")).alias("first"), "hash")
-    often = popular.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    counted = popular.join(often, "hash").select("key", "first", (F.col("first") + LENGTH).alias("past"))
+    popular = pieces.where(F.col("kinds") > GROUP_RUNS).select("key", "first", "anchor", F.posexplode(string_hashes("piece")).alias("at", "hash"))
+    popular = popular.select("key", (F.col("first") + F.col("at")).alias("first"), "hash", "anchor")
+    often = popular.groupBy("hash", "anchor").agg(F.count("*").alias("n")).where("n > 1").select("hash", "anchor")
+    counted = popular.join(often, ["hash", "anchor"]).select("key", "first", (F.col("first") + LENGTH).alias("past"))
     return whole.union(shared).union(counted)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fleetgauge.llm import repeated_text
@@ -41,5 +42,16 @@ def test_removes_what_a_scan_of_all_strings_finds(spark, monkeypatch, group_runs
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == brute(texts)
 
 
+def test_suffixes_are_sorted_by_their_first_bytes_within_each_part():
+    letters, size = random.Random(7), repeated_text.LENGTH
+    passage = "".join(letters.choices("ab", k=size + 90))
+    joined = "".join(passage[letters.randrange(60) :] + letters.choice("abc") for _ in range(12)).encode() + b"\xff" * size
+    starts = np.array(letters.sample(range(len(joined) - size), 700))
+    part = np.sort(np.array(letters.choices([0, 3, 4], k=699) + [9]))
+    found = repeated_text.Suffixes(joined).sort(starts, part)
+    for p in set(part.tolist()):
+        assert found[part == p].tolist() == sorted(starts[part == p].tolist(), key=lambda i: joined[i : i + size])
+
+
 def test_empty_table(spark):
     assert repeated_text.remove_repeated(table(spark, ["x"]).where("doc_id < 0")).count() == 0
