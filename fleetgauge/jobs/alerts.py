@@ -81,7 +81,7 @@ def rule_firings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_firings(spark: SparkSession, firings: DataFrame, log_path: str) -> int:
     """Append firings to the alert log; rows already logged are skipped, so a replay adds nothing."""
-    return append_new(spark, firings, log_path, ["source_id", "ts", "alert_condition_id"], by="day")
+    return append_new(spark, materialize(firings), log_path, ["source_id", "ts", "alert_condition_id"], by="day")
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_outbox(spark: SparkSession, notices: DataFrame, outbox_path: str) -> int:
     """Keep every notice in an outbox table; replays add nothing."""
-    return append_new(spark, notices, outbox_path, ["source_id", "alert_condition_id", "ts", "kind"], by="day")
+    return append_new(spark, materialize(notices), outbox_path, ["source_id", "alert_condition_id", "ts", "kind"], by="day")
 
 
 def correct_outbox(spark: SparkSession, notices: DataFrame, outbox_path: str) -> dict[str, int]:

@@ -260,7 +260,7 @@ def fill_table(spark: SparkSession, snaps: DataFrame, grain: str, path: str, new
     ``mergeSchema`` to have them for all rows.
     """
     missing = filled_buckets(snaps, spark.read.parquet(path).select("source_id", "ts"), grain, new_metrics)
-    return append_new(spark, missing, path, ["source_id", "ts"], by=ROLLUP_PARTITION[grain])
+    return append_new(spark, materialize(missing), path, ["source_id", "ts"], by=ROLLUP_PARTITION[grain])
 
 
 def rebuild_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 No table format is assumed, only partitioned Parquet directories:
 
-* appends are idempotent: rows whose key already exists are dropped with a
-  ``left_anti`` join before ``mode("append")``, so a replay adds nothing;
+* appends are idempotent: rows whose key already exists are dropped before
+  ``mode("append")``, so a replay adds nothing;
 * refreshes replace whole partitions with dynamic partition overwrite, and
   the replacement is first staged in the shared checkpoint folder so the
   job never reads a partition it is overwriting;
@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 PARTITION_EXPR = {
@@ -42,34 +42,36 @@ def write_partitioned(df: DataFrame, path: str, by: str = "day", mode: str = "ov
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], by: str | None = None) -> int:
     """Append rows of ``df`` whose ``key`` is not yet stored; returns rows appended.
 
-    ``df`` is deduplicated on ``key`` first, so a batch that repeats itself
-    or a replay of an earlier batch adds nothing.  Of rows with one key the
-    least by ``id`` (by all columns where there is no ``id``) is kept.  With ``by`` (a day or
+    A batch that repeats itself or a replay of an earlier batch adds nothing.
+    Of rows with one key the least by ``id`` (by all columns where there is no ``id``) is kept.  With ``by`` (a day or
     month partition of ``ts``) and ``ts`` in the key, only the stored
-    partitions the new rows fall into are read for the anti-join.
+    partitions the new rows fall into are read.
+
+    The stored keys go through the same shuffle as the new rows, which also
+    deals them out by time, so wide rows are moved and written once and each
+    task writes few files.  ``df`` is read several times: a costly one should
+    be materialized.
     """
     order = ["id"] if "id" in df.columns and "id" not in key else [c for c in df.columns if c not in key]
-    first = Window.partitionBy(*key).orderBy(*order or key)
-    new = df.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
-    if by:
-        new = new.withColumn(by, PARTITION_EXPR[by](F.col("ts")))
+    rows, together = df.withColumn("_stored", F.lit(False)), list(key)
+    dated = by is not None and "ts" in key
     if exists(spark, path):
         stored = spark.read.parquet(path)
-        if by and "ts" in key:
-            parts = [r[0] for r in new.select(by).distinct().collect()]
-            stored = stored.filter(F.col(by).isin(parts))
-        new = new.join(stored.select(*key), list(key), "left_anti")
-    staged = _staging_path(path)
-    new.write.parquet(staged)
-    new = spark.read.parquet(staged)
-    n = new.count()
-    if n:
-        if by:
-            new.write.mode("append").partitionBy(by).parquet(path)
-        else:
-            new.write.mode("append").parquet(path)
-    _remove(spark, staged)
-    return n
+        if dated:
+            stored = stored.filter(F.col(by).isin([r[0] for r in with_partition(df.select("ts"), by).select(by).distinct().collect()]))
+        rows = rows.unionByName(stored.select(*key).dropna().withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    elif df.isEmpty():
+        return 0
+    if by:
+        rows = with_partition(rows, by).repartitionByRange(by, "ts")
+    if dated:
+        together.append(by)  # the same groups, but the rows can stay where they are
+    first = Window.partitionBy(*together).orderBy(F.desc("_stored"), *order or key)
+    new = rows.withColumn("_n", F.row_number().over(first)).where("_n = 1 AND NOT _stored").drop("_n", "_stored")
+    appended = Observation()
+    writer = new.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append")
+    (writer.partitionBy(by) if by else writer).parquet(path)
+    return appended.get["n"]
 
 
 def _staging_path(path: str) -> str:

@@ -30,6 +30,17 @@ def test_append_is_idempotent(spark):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_append_writes_its_rows_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "samples")
+    first = [("a", 5, datetime(2026, 1, 1), 1), ("a", 3, datetime(2026, 1, 1), 2), ("b", 4, datetime(2026, 1, 2), 3)]
+    again = [("a", 1, datetime(2026, 1, 1), 4), ("b", 6, datetime(2026, 1, 2, 1), 5)]
+    assert append_new(spark, spark.createDataFrame([], SCHEMA), path, ["source_id", "ts"], by="day") == 0
+    assert append_new(spark, spark.createDataFrame(first, SCHEMA), path, ["source_id", "ts"], by="day") == 2
+    assert append_new(spark, spark.createDataFrame(again, SCHEMA), path, ["source_id", "ts"], by="day") == 1
+    assert _rows(spark.read.parquet(path), ["id", "questions"]) == [(3, 2), (4, 3), (6, 5)]
+    assert os.listdir(os.path.dirname(path)) == ["samples"]  # no second copy was written beside the table
+
+
 def test_replace_buckets_rewrites_only_touched_partitions(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="rollup-"), "hourly")
     old = spark.createDataFrame(
