@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from fleetgauge.jobs import alerts as AJ
 from fleetgauge.jobs import rates as R
 from fleetgauge.jobs import rollups as RJ
 from fleetgauge.sources.tables import read_table
-from fleetgauge.streaming import cycle, upserts
+from fleetgauge.streaming import changes, cycle, upserts
 
 LATE = "id % 17 = 0"
 RATE = ["source_id", "ts", "ts_diff_seconds", "questions_diff", "questions_psec"]
@@ -86,3 +89,33 @@ def test_upserts_read_one_era(spark, tmp_path):
         upserts.write_changed(changed, batch, path, ["k"], era=3)  # a repeated batch replaces itself
     assert rows(upserts.current(spark, path, ["k"])) == sorted([("all", 6), *((f"k{b}", b) for b in range(7))], key=str)
     assert upserts.newest_era(spark, path) == 2
+
+
+class Saved:
+    """The state of one source."""
+
+    value = None
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+
+def test_pairs_leave_a_busy_source_in_parts():
+    """Made-up samples, a minute apart."""
+    state, n = Saved(), 2 * changes.CHUNK + 5
+    at = [60_000_000 * i for i in range(n)]
+    new = pd.DataFrame({"source_id": "a", "id": range(n), "at": at, "sample": [json.dumps({"0": i}) for i in range(n)]})
+    parts = list(changes.pairing(["questions"], 3600)(("a",), iter([new[n // 2:], new[:n // 2]]), state))
+    assert max(map(len, parts)) <= changes.CHUNK
+    found = pd.concat(parts)
+    assert found["at"].tolist() == at[1:] and found["before"].tolist() == at[:-1] and set(found["change"]) == {1}
+
+    late = pd.DataFrame({"source_id": "a", "id": [n], "at": [at[-1] - 1], "sample": ['{"1": 7}']})
+    found = pd.concat(changes.pairing(["uptime", "questions"], 3600)(("a",), iter([late]), state))  # restarted with another metric
+    assert found[["at", "before", "late", "sample", "earlier", "change"]].values.tolist() == [
+        [at[-1], at[-2], False, json.dumps({"1": n - 1}), json.dumps({"1": n - 2}), -1],
+        [at[-1] - 1, at[-2], True, '{"1": 7}', json.dumps({"1": n - 2}), 1],
+        [at[-1], at[-1] - 1, False, json.dumps({"1": n - 1}), '{"1": 7}', 1],
+    ]
