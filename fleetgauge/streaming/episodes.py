@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetgauge.operators import alerts as A
-from fleetgauge.streaming.changes import LATENESS, STATE, difference
+from fleetgauge.streaming.changes import CHUNK, LATENESS, STATE, difference
 
 EVENTS = (
     "source_id string, kind string, alert_condition_id int, ts_start timestamp, ts timestamp, elapsed_minutes long, "
@@ -27,30 +29,38 @@ TIMES = ("ts_start", "ts", "ts_end")
 MINUTE = 60_000_000
 
 
-def replay(opened: dict[int, tuple], rows: list[tuple], rules: dict[int, tuple]) -> tuple[dict[int, tuple], list[tuple]]:
-    """Walk report rows ``(at, fired rules)`` in time order; returns the open episodes and everything that happened.
+def replay(opened: dict[int, tuple], rows: Iterable[tuple], rules: dict[int, tuple]) -> Iterator[tuple]:
+    """Walk report rows ``(at, fired rules)`` in time order and give everything that happens; ``opened`` follows the open episodes.
 
     An open episode is its start, last firing, number of firings and whether
     it was notified.  ``rules`` gives each rule's delay in minutes and whether it
     repeats its notice.
     """
-    opened, events = dict(opened), []
     for at, fired in rows:
         fired = [rule for rule in fired if rule in rules]  # a rule may have been switched off since
         for rule in set(opened) - set(fired):
             start, end, firings, notified = opened.pop(rule)
-            events.append(("episode", rule, start, at, None, end, firings))
+            yield ("episode", rule, start, at, None, end, firings)
             if notified:
-                events.append(("resolved", rule, start, at, None, None, None))
+                yield ("resolved", rule, start, at, None, None, None)
         for rule in fired:
             start, _, firings, notified = opened.get(rule, (at, at, 0, False))
             elapsed, (delay, repeats) = (at - start + MINUTE // 20) // MINUTE, rules[rule]  # 3 seconds absorb sampling jitter
             due = elapsed >= delay and (repeats or not notified)
             if due:
-                events.append(("firing", rule, start, at, elapsed, None, None))
+                yield ("firing", rule, start, at, elapsed, None, None)
             opened[rule] = (start, at, firings + 1, notified or due)
-    events += [("episode", rule, start, None, None, end, firings) for rule, (start, end, firings, _) in opened.items()]
-    return opened, events
+    for rule, (start, end, firings, _) in opened.items():
+        yield ("episode", rule, start, None, None, end, firings)
+
+
+def event_frame(source: str, events: Iterable[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame([(source, *event) for event in events], columns=[column.split()[0] for column in EVENTS.split(", ")])
+    for name in TIMES:
+        frame[name] = pd.to_datetime(frame[name].astype("Int64"), unit="us", cache=False)
+    for name in ("elapsed_minutes", "firings"):
+        frame[name] = frame[name].astype("Int64")
+    return frame
 
 
 def tracking(rules: dict[int, tuple], lateness: int) -> Callable:
@@ -60,21 +70,19 @@ def tracking(rules: dict[int, tuple], lateness: int) -> Callable:
         saved = json.loads(state.get[0]) if state.exists else {"opened": {}, "rows": []}
         opened = {int(rule): tuple(episode) for rule, episode in saved["opened"].items()}
         before = [(at, tuple(fired)) for at, fired in saved["rows"]]
-        held = Counter(before)
+        held, parsed = Counter(before), cache(lambda fired: tuple(json.loads(fired)))
         for batch in batches:
             for at, fired, change in zip(batch["at"].tolist(), batch["fired"].tolist(), batch["change"].tolist()):
-                held[at, tuple(json.loads(fired))] += change
+                held[at, parsed(fired)] += change
         after = sorted(row for row, times in held.items() if times > 0)
-        found = difference(replay(opened, before, rules)[1], replay(opened, after, rules)[1])
-        frame = pd.DataFrame([(key[0], *event) for event in found], columns=[column.split()[0] for column in EVENTS.split(", ")])
-        for name in TIMES:
-            frame[name] = pd.to_datetime(frame[name].astype("Int64"), unit="us")
-        for name in ("elapsed_minutes", "firings"):
-            frame[name] = frame[name].astype("Int64")
+        del held
+        found = difference(replay(dict(opened), before, rules), replay(dict(opened), after, rules))
+        while events := list(islice(found, CHUNK)):
+            yield event_frame(key[0], events)
         settled = sum(at <= after[-1][0] - lateness * 1_000_000 for at, _ in after) if after else 0
-        opened, _ = replay(opened, after[:settled], rules)
+        for _ in replay(opened, islice(after, settled), rules):
+            pass
         state.update((json.dumps({"opened": opened, "rows": after[settled:]}),))
-        yield frame
 
     return update
 

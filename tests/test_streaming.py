@@ -12,7 +12,7 @@ from fleetgauge.jobs import alerts as AJ
 from fleetgauge.jobs import rates as R
 from fleetgauge.jobs import rollups as RJ
 from fleetgauge.sources.tables import read_table
-from fleetgauge.streaming import changes, cycle, upserts
+from fleetgauge.streaming import changes, cycle, episodes, upserts
 
 LATE = "id % 17 = 0"
 RATE = ["source_id", "ts", "ts_diff_seconds", "questions_diff", "questions_psec"]
@@ -119,3 +119,14 @@ def test_pairs_leave_a_busy_source_in_parts():
         [at[-1] - 1, at[-2], True, '{"1": 7}', json.dumps({"1": n - 2}), 1],
         [at[-1], at[-1] - 1, False, json.dumps({"1": n - 1}), '{"1": 7}', 1],
     ]
+
+
+def test_notices_leave_a_busy_source_in_parts():
+    """Made-up report rows, on each of which a repetitive rule fires."""
+    n = 2 * episodes.CHUNK + 5
+    rows = pd.DataFrame({"at": [60_000_000 * i for i in range(n)], "fired": "[1]", "change": 1})
+    parts = list(episodes.tracking({1: (0, True)}, 3600)(("a",), iter([rows]), Saved()))
+    assert max(map(len, parts)) <= episodes.CHUNK
+    found = pd.concat(parts)
+    assert found["kind"].value_counts().to_dict() == {"firing": n, "episode": 1}
+    assert found.loc[found["kind"] == "episode", "firings"].tolist() == [n]
