@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fleetgauge.functions import metrics as M
+from fleetgauge.functions.rules import referenced_names
 from fleetgauge.operators import deltas
 from fleetgauge.operators.rollups import rollup
 from fleetgauge.schema import MetricSchema
@@ -90,6 +91,18 @@ def inputs_for_names(schema: MetricSchema, names) -> tuple[list[str], list[str],
     return diffed, values, families
 
 
+def indicators_for_names(schema: MetricSchema, names: set[str]) -> tuple[list[str], list[str], dict[str, Column]]:
+    """The differenced metrics and stored values that ``names`` need, and the derived indicators among them.
+
+    Where samples are carried along as text, unused inputs cost time: those of
+    other indicators of a family are left out.
+    """
+    diffed, values, families = inputs_for_names(schema, names)
+    indicators = {n: c for f in families for n, c in getattr(M, f)().items() if n in names}
+    used = names | referenced_names(str(c) for c in indicators.values())
+    return [m for m in diffed if used & {f"{m}_diff", f"{m}_psec"}], [m for m in values if m in used], indicators
+
+
 def with_families(rates: DataFrame, families: Sequence[str]) -> DataFrame:
     """``rates`` plus the derived indicators of ``families`` that it lacks."""
     cols = {}

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetgauge.operators import deltas
-from fleetgauge.plans.report import inputs_for_names, with_families
+from fleetgauge.plans.report import indicators_for_names
 from fleetgauge.schema import MetricSchema
 
 STATE = "state string"
@@ -122,7 +122,8 @@ def paired_changes(samples: DataFrame, metrics: list[str], lateness: int = LATEN
 def report_changes(samples: DataFrame, names: set[str], lateness: int = LATENESS) -> DataFrame:
     """The per-sample report that ``names`` need, as a stream of changes."""
     schema = MetricSchema.from_frame(samples)
-    diffed, values, families = inputs_for_names(schema, names)
+    diffed, values, indicators = indicators_for_names(schema, names)
     values = list(dict.fromkeys([*diffed, *values]))
     paired = paired_changes(samples, values, lateness)
-    return with_families(deltas.rates_of_pairs(paired, schema, diffed, values, ["late", "change"]), families)
+    rates = deltas.rates_of_pairs(paired, schema, diffed, values, ["late", "change"])
+    return rates.select("*", *(c.alias(n) for n, c in indicators.items() if n not in rates.columns))

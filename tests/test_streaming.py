@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetgauge.jobs import alerts as AJ
 from fleetgauge.jobs import rates as R
 from fleetgauge.jobs import rollups as RJ
+from fleetgauge.plans.report import indicators_for_names
+from fleetgauge.schema import MetricSchema
 from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import changes, cycle, episodes, upserts
 
@@ -130,3 +132,10 @@ def test_notices_leave_a_busy_source_in_parts():
     found = pd.concat(parts)
     assert found["kind"].value_counts().to_dict() == {"firing": n, "episode": 1}
     assert found.loc[found["kind"] == "episode", "firings"].tolist() == [n]
+
+
+def test_samples_carry_only_the_inputs_of_named_indicators(spark, sf001):
+    schema = MetricSchema.from_frame(read_table(spark, sf001, "snapshots"))
+    diffed, values, indicators = indicators_for_names(schema, {"os_loadavg", "created_disk_tmp_tables_percent", "questions_psec"})
+    assert sorted(diffed) == ["created_tmp_disk_tables", "created_tmp_tables", "questions"]
+    assert values == ["os_loadavg_millis"] and set(indicators) == {"os_loadavg", "created_disk_tmp_tables_percent"}
