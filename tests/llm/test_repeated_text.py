@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.llm import repeated_text
+from fleetgauge.llm.batches import BYTES, in_small_batches
 from test_pipeline_parts import ODD, table, words
 
 
@@ -53,5 +58,32 @@ def test_suffixes_are_sorted_by_their_first_bytes_within_each_part():
         assert found[part == p].tolist() == sorted(starts[part == p].tolist(), key=lambda i: joined[i : i + size])
 
 
+def test_sorting_a_large_group_takes_a_bounded_multiple_of_its_size():
+    letters, size = random.Random(8), repeated_text.GRAM
+    before, anchor, after = (letters.randbytes(size) for _ in range(3))
+    cuts = [(letters.randrange(size), letters.randrange(size)) for _ in range(800)]
+    pieces = [letters.randbytes(size - a) + before[size - a :] + anchor + after[:b] + letters.randbytes(size - b) for a, b in cuts]
+    gram = repeated_text.Hashes(anchor).of(np.array([0]), np.array([size])).view(np.int64)
+    tracemalloc.start()
+    found = repeated_text.shared_strings(pieces, np.zeros(len(pieces), np.int64), np.repeat(gram, len(pieces)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    seen = Counter(p[i : i + 2 * size] for p in pieces for i in range(size + 1))
+    for piece, (first, past) in zip(pieces, found):
+        starts = [i for a, b in zip(first, past) for i in range(a, b - 2 * size + 1)]
+        assert starts == [i for i in range(size + 1) if seen[piece[i : i + 2 * size]] > 1]
+    assert peak < 100 * sum(map(len, pieces))
+
+
+def test_batches_of_long_texts_are_small(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([batch.nbytes] * len(batch), pa.int64())
+
+    docs = in_small_batches(spark.range(0, 200, 1, 1).select(F.expr("repeat('x', 100000)").alias("text")))
+    assert docs.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] < 2 * BYTES
+
+
 def test_empty_table(spark):
     assert repeated_text.remove_repeated(table(spark, ["x"]).where("doc_id < 0")).count() == 0
